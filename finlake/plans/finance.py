@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.operators import accounting, customers, sales, titles
+from finlake.operators import accounting, customers, models, sales, titles
 from finlake.operators.silver import company_dimension, conform
 from finlake.session import run_folder
 from finlake.sources.tables import read_table
@@ -137,3 +137,8 @@ def reference_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
     dimension = company_dimension(read_table(spark, base_dir, "company_bronze"), read_table(spark, base_dir, "state_region"))
     return conform(receivables, dimension)
 
+
+
+def late_payment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each open receivable is paid late."""
+    return models.late_payment_model(titles.silver_titles(_responses(spark, base_dir)))
