@@ -27,7 +27,7 @@ def append_evolve(spark: SparkSession, df: DataFrame, database: str, table: str,
     """
     ensure_database(spark, database, location)
     name = f"`{database}`.`{table}`"
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         df.write.format("parquet").mode("append").saveAsTable(name)
         return
     existing = spark.table(name).schema
