@@ -79,7 +79,8 @@ def ledger_entries(succeeded_keys: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def finished_keys(responses: DataFrame) -> DataFrame:
     """Endpoint and key of responses that succeeded (empty, null or scalar
     ``Data`` included)."""
-    return with_payload(responses).where(F.col("succeeded")).select(*LEDGER_KEYS)
+    per_key = with_payload(responses).groupBy(*LEDGER_KEYS).agg(F.max(F.col("succeeded").cast("int")).alias("_ok"))
+    return per_key.where(F.col("_ok") == 1).select(*LEDGER_KEYS)
 
 
 def ensure_ledger(spark: SparkSession, path: str) -> None:

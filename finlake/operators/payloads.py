@@ -49,7 +49,12 @@ def with_payload(responses: DataFrame) -> DataFrame:
 
 
 def successful_responses(responses: DataFrame) -> DataFrame:
-    """Responses whose transport succeeded and whose envelope was not refused."""
+    """Responses whose transport succeeded and whose envelope was not refused.
+
+    For record extraction prefer :func:`envelope_records`, which never
+    filters on a parsed column: a filter on one is pushed below the parse by
+    the optimizer and makes Spark parse every body twice.
+    """
     return with_payload(responses).where(F.col("succeeded"))
 
 
@@ -71,8 +76,11 @@ def envelope_records(responses: DataFrame, keep: Sequence[str] = RESPONSE_KEYS)
     Output: ``keep`` columns, ``position`` (0-based index in ``Data``) and
     ``record`` (VARIANT). Repeated responses and records stay.
     """
-    ok = successful_responses(responses)
-    return ok.select(*keep, F.posexplode(data_records(F.col("payload"))).alias("position", "record"))
+    # Only the raw ``ok`` column is filtered (pushed into the scan); the parsed
+    # checks gate the explode instead, so each body is parsed exactly once.
+    parsed = with_payload(responses.where(F.col("ok")))
+    guarded = F.when(F.col("succeeded"), data_records(F.col("payload")))
+    return parsed.select(*keep, F.posexplode(guarded).alias("position", "record"))
 
 
 def fallback_records(payload: Column, body: Column) -> Column:
@@ -104,10 +112,9 @@ def fallback_records(payload: Column, body: Column) -> Column:
 def fallback_envelope_records(responses: DataFrame, keep: Sequence[str] = RESPONSE_KEYS) -> DataFrame:
     """One row per record of responses with ok true and a body, by the
     fallback rule; JSON objects whose ``Success`` is false give none."""
-    parsed = with_payload(responses).where(F.coalesce(F.col("ok"), F.lit(False)) & F.col("body").isNotNull() & ~F.col("refused"))
-    return parsed.select(
-        *keep, F.posexplode(fallback_records(F.col("payload"), F.col("body"))).alias("position", "record")
-    )
+    parsed = with_payload(responses.where(F.col("ok") & F.col("body").isNotNull()))
+    guarded = F.when(~F.col("refused"), fallback_records(F.col("payload"), F.col("body")))
+    return parsed.select(*keep, F.posexplode(guarded).alias("position", "record"))
 
 
 def record_json(records: DataFrame, record: str = "record") -> DataFrame:

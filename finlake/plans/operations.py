@@ -19,7 +19,6 @@ from finlake.operators.payloads import (
     fallback_envelope_records,
     record_json,
     records_long,
-    successful_responses,
     union_batches as union_by_name,
 )
 from finlake.operators.silver import dedup_keep_first as keep_first
@@ -197,10 +196,6 @@ def raw_archive(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(202
     return expired_partitions(spark.read.parquet(path), as_of)
 
 
-def successful(spark: SparkSession, base_dir: str) -> DataFrame:
-    return successful_responses(_responses(spark, base_dir))
-
-
 def safe_read(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
     try:
         return read_table(spark, base_dir, name)

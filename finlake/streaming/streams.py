@@ -160,8 +160,8 @@ def incremental_stream(
     order = F.struct("fetched_at", "response_id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ok = with_payload(batch).where(F.col("succeeded") & F.col("parameter_key").isNotNull())
-        first = ok.groupBy("endpoint", "parameter_key").agg(F.min(order).alias("_first"))
+        ok = with_payload(batch.where(F.col("parameter_key").isNotNull() & F.col("ok")))
+        first = ok.groupBy("endpoint", "parameter_key").agg(F.min(F.when(F.col("succeeded"), order)).alias("_first")).where(F.col("_first").isNotNull())
         index = read_if_exists(spark, index_path)
         if index is not None:
             known = index.groupBy("endpoint", "parameter_key").agg(F.min(F.struct("fetched_at", "response_id")).alias("_known"))
