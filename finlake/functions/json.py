@@ -64,25 +64,13 @@ def plain_number_text(number_text: Column) -> Column:
     """Rewrite scientific notation such as ``1.25E3`` as plain ``1250``.
 
     Spark renders doubles with an exponent; callers want decimal text of equal
-    value. Text without an exponent passes through unchanged.
+    value. The number goes through a decimal (18 places, or none for very large
+    values) and loses its trailing zeros; text without an exponent passes
+    through unchanged.
     """
-    pattern = r"^(-?)([0-9]+)\.?([0-9]*)[eE]([+-]?[0-9]+)$"
-    sign = F.regexp_extract(number_text, pattern, 1)
-    int_part = F.regexp_extract(number_text, pattern, 2)
-    frac_part = F.regexp_extract(number_text, pattern, 3)
-    exponent = F.regexp_extract(number_text, pattern, 4)
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exponent.cast("int")
-    n = F.length(digits)
-    shifted = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substring(digits, point + 1, n)))
-    )
-    # Strip leading zeros of the integer part and trailing zeros of a fraction.
-    trimmed = F.regexp_replace(shifted, r"^0+([0-9])", "$1")
-    trimmed = F.when(trimmed.contains("."), F.regexp_replace(F.regexp_replace(trimmed, r"0+$", ""), r"\.$", "")).otherwise(trimmed)
-    return F.when(number_text.rlike(pattern), F.concat(sign, trimmed)).otherwise(number_text)
+    as_decimal = F.coalesce(number_text.try_cast("decimal(38,18)"), number_text.try_cast("decimal(38,0)")).cast("string")
+    plain = F.regexp_replace(F.regexp_replace(as_decimal, r"(\.[0-9]*[1-9])0+$", "$1"), r"\.0+$", "")
+    return F.when(number_text.contains("E"), F.coalesce(plain, number_text)).otherwise(number_text)
 
 
 def value_text(value: Column) -> Column:
