@@ -85,25 +85,47 @@ def phase_durations(phases: DataFrame) -> DataFrame:
 def opportunity_phase_overlaps(phases: DataFrame) -> DataFrame:
     """Pairs of phases of one lead whose intervals overlap (each starts
     strictly before the other ends; a null end is open). Phases ending before
-    they start are left out."""
+    they start are left out.
+
+    A range join without enumerating all pairs of a lead: each phase is
+    exploded over the months its interval spans (an open phase up to the
+    lead's last start) and joined, on lead and month, with the phases that
+    start in that month and later than it. Each candidate pair is met once,
+    from the phase that starts first, and candidates are the overlaps plus
+    the few phases of the edge months.
+    """
     valid = phases.where(F.col("dataFinal").isNull() | (F.col("dataFinal") >= F.col("dataInicio"))).select(
         "idLead", "idFaseOportunidade", "dataInicio", "dataFinal"
     )
-    a = valid.alias("a")
-    b = valid.alias("b")
-    ends_after = lambda start, other: F.col(f"{other}.dataFinal").isNull() | (F.col(f"{start}.dataInicio") < F.col(f"{other}.dataFinal"))
-    pairs = a.join(
-        b,
-        (F.col("a.idLead") == F.col("b.idLead"))
-        & (F.col("a.idFaseOportunidade") < F.col("b.idFaseOportunidade"))
-        & ends_after("a", "b")
-        & ends_after("b", "a"),
+    last_start = valid.groupBy("idLead").agg(F.max("dataInicio").alias("_last_start"))
+    span_end = F.coalesce(F.col("dataFinal"), F.col("_last_start"))
+    months = F.sequence(F.trunc(F.to_date("dataInicio"), "MM"), F.trunc(F.to_date(span_end), "MM"), F.expr("INTERVAL 1 MONTH"))
+    spans = valid.join(last_start, "idLead").select(
+        "idLead",
+        F.col("idFaseOportunidade").alias("id_first"),
+        F.col("dataInicio").alias("start_first"),
+        F.col("dataFinal").alias("end_first"),
+        F.explode(months).alias("_month"),
+    )
+    starts = valid.select(
+        "idLead",
+        F.col("idFaseOportunidade").alias("id_second"),
+        F.col("dataInicio").alias("start_second"),
+        F.col("dataFinal").alias("end_second"),
+        F.trunc(F.to_date("dataInicio"), "MM").alias("_month"),
     )
+    later = (F.col("start_second") > F.col("start_first")) | (
+        (F.col("start_second") == F.col("start_first")) & (F.col("id_second") > F.col("id_first"))
+    )
+    overlap = (F.col("end_first").isNull() | (F.col("start_second") < F.col("end_first"))) & (
+        F.col("end_second").isNull() | (F.col("start_first") < F.col("end_second"))
+    )
+    pairs = spans.join(starts, ["idLead", "_month"]).where(later & overlap)
     return pairs.select(
-        F.col("a.idLead").alias("idLead"),
-        F.col("a.idFaseOportunidade").alias("id_a"),
-        F.col("b.idFaseOportunidade").alias("id_b"),
-        F.greatest(F.col("a.dataInicio"), F.col("b.dataInicio")).alias("overlap_start"),
+        "idLead",
+        F.least("id_first", "id_second").alias("id_a"),
+        F.greatest("id_first", "id_second").alias("id_b"),
+        F.col("start_second").alias("overlap_start"),
     )
 
 

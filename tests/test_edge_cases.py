@@ -26,7 +26,8 @@ def responses(spark, bodies, ok=True, endpoint="e"):
     return spark.createDataFrame(rows, RESPONSE_SCHEMA)
 
 
-# Envelope shapes: (body, records under the loader rule, records under the fallback rule)
+# Envelope shapes, made up for the test: (body, records under the loader
+# rule, records under the fallback rule).
 ENVELOPES = [
     ('{"Data":[{"a":1},{"a":2}]}', 2, 2),
     ('{"Data":{"a":1}}', 1, 1),
