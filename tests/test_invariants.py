@@ -234,3 +234,28 @@ def test_jobs_stay_in_the_jvm(spark, sf001, name):
 
     plan = _plan_text(JOBS[name](spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_json_infer_scan_types_and_values(spark, odd):
+    out = loads.json_infer_scan(spark, odd)
+    assert out.schema.simpleString() == (
+        "struct<response_id:bigint,position:int,NumeroPedido:string,CodigoEmpresa:string,CodigoCliente:string,"
+        "DataEmissao:string,ValorPedido:string,Status:string,"
+        "Itens:array<struct<CodigoProduto:string,Quantidade:bigint,ValorUnitario:double>>>"
+    )
+    expected = {}
+    for r, i, rec in R.records(R.load(odd, "api_responses"), "pedidos_vendas"):
+        if isinstance(rec, dict):
+            expected[(r["response_id"], i)] = rec
+    got = {(row.response_id, row.position): row for row in out.collect()}
+    assert set(got) == set(expected)
+    for key, rec in expected.items():
+        row = got[key]
+        assert row.NumeroPedido == rec.get("NumeroPedido")
+        value = rec.get("ValorPedido")
+        if isinstance(value, str) or value is None:
+            assert row.ValorPedido == value
+        else:
+            assert R.number_text(R.Decimal(row.ValorPedido)) == R.render(value)
+        items = rec.get("Itens") or []
+        assert [(i.CodigoProduto, i.Quantidade) for i in (row.Itens or [])] == [(i.get("CodigoProduto"), i.get("Quantidade")) for i in items]
