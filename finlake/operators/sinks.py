@@ -18,7 +18,9 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def append_evolve(spark: SparkSession, df: DataFrame, database: str, table: str, location: str | None = None) -> None:
+def append_evolve(
+    spark: SparkSession, df: DataFrame, database: str, table: str, location: str | None = None, table_format: str = "parquet"
+) -> None:
     """Append ``df`` to ``database.table``, creating both when absent.
 
     Columns new to the table are added first (``ALTER TABLE … ADD COLUMNS``)
@@ -28,7 +30,7 @@ def append_evolve(spark: SparkSession, df: DataFrame, database: str, table: str,
     ensure_database(spark, database, location)
     name = f"`{database}`.`{table}`"
     if not spark.catalog.tableExists(f"{database}.{table}"):
-        df.write.format("parquet").mode("append").saveAsTable(name)
+        df.write.format(table_format).mode("append").saveAsTable(name)
         return
     existing = spark.table(name).schema
     known = {f.name.lower() for f in existing}
@@ -47,10 +49,12 @@ def append_evolve(spark: SparkSession, df: DataFrame, database: str, table: str,
     aligned.write.mode("append").insertInto(name)
 
 
-def overwrite_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str | None = None) -> None:
+def overwrite_table(
+    spark: SparkSession, df: DataFrame, database: str, table: str, location: str | None = None, table_format: str = "parquet"
+) -> None:
     """Replace a catalog table's contents; only ever called on request."""
     ensure_database(spark, database, location)
-    df.write.format("parquet").mode("overwrite").saveAsTable(f"`{database}`.`{table}`")
+    df.write.format(table_format).mode("overwrite").saveAsTable(f"`{database}`.`{table}`")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
