@@ -1,4 +1,4 @@
-"""Brute-force reference implementations used by the tests.
+"""Brute-force implementations used by the tests.
 
 Each function recomputes a job's result in plain Python from the raw table
 rows, written straight from the job's definition and independent of the

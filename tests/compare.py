@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from decimal import Decimal
 
-from tests import reference as R
+from tests import bruteforce as R
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 

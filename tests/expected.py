@@ -2,8 +2,8 @@
 
 ``EXPECTED[name](base)`` returns ``(columns, rows)``; rows are tuples in
 the job's column order. Values that are JSON text are canonicalized with
-``reference.canonical_json`` and numbers rendered as text with
-``reference.render`` so the comparison is by value.
+``bruteforce.canonical_json`` and numbers rendered as text with
+``bruteforce.render`` so the comparison is by value.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import statistics
 from collections import defaultdict
 from decimal import Decimal
 
-from tests import reference as R
+from tests import bruteforce as R
 
 D0 = Decimal("0")
 EXPECTED = {}

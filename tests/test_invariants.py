@@ -17,7 +17,7 @@ from finlake.operators.sinks import append_evolve
 from finlake.plans import database, finance, loads, operations
 from finlake.sources.tables import read_table
 from finlake.streaming import jobs as stream_jobs
-from tests import reference as R
+from tests import bruteforce as R
 from tests.compare import compare
 from tests.expected import EXPECTED
 
