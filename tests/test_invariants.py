@@ -259,3 +259,28 @@ def test_json_infer_scan_types_and_values(spark, odd):
             assert R.number_text(R.Decimal(row.ValorPedido)) == R.render(value)
         items = rec.get("Itens") or []
         assert [(i.CodigoProduto, i.Quantidade) for i in (row.Itens or [])] == [(i.get("CodigoProduto"), i.get("Quantidade")) for i in items]
+
+
+def test_incremental_load_jobs_do_not_grow_with_periods(spark, sf001, work):
+    """Planning, skipping done periods, fetching and committing are table
+    operations: a window twelve times longer runs the same Spark jobs."""
+    tracker = spark.sparkContext.statusTracker()
+    counts = {}
+    for months, start in ((1, dt.date(2026, 6, 1)), (12, dt.date(2025, 7, 1))):
+        folder = os.path.join(work, f"w{months}")
+        ledger_path = os.path.join(folder, "ledger")
+        read_table(spark, sf001, "checkpoint_ledger").write.parquet(ledger_path)
+        companies = planning.read_companies(spark, lambda: read_table(spark, sf001, "company_bronze"), [])
+        plan = planning.request_plan(spark, companies, start, dt.date(2026, 6, 30))
+        landed = read_table(spark, sf001, "api_responses")
+        group = f"incremental-{months}"
+        spark.sparkContext.setJobGroup(group, group)
+        loads.incremental_load(
+            spark, plan, ledger_ops.read_ledger(spark, ledger_path), lambda req: loads.latest_landed_response(req, landed),
+            os.path.join(folder, "bronze"), ledger_path, RUN_TS,
+        ).count()
+        counts[months] = len(tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setJobGroup("tests", "tests")
+    # Twelve times the periods; at most one more job, Spark's parallel listing
+    # of a folder with many partition directories.
+    assert counts[1] <= counts[12] <= counts[1] + 1, counts
