@@ -1,0 +1,19 @@
+-- One row per record of every successful response: the elements of a list
+-- Data, or an object Data itself.
+WITH parsed AS (
+    SELECT response_id, endpoint, parameter_key, body,
+           CASE WHEN ok AND body IS NOT NULL AND json_valid(body) THEN
+               json_type(body) = 'OBJECT' AND coalesce(json_extract(body, '$.Success') <> 'false'::JSON, true)
+           ELSE false END AS succeeded
+    FROM api_responses
+), envelopes AS (
+    SELECT response_id, endpoint, parameter_key,
+           CASE json_type(body, '$.Data')
+               WHEN 'ARRAY' THEN json_extract(body, '$.Data[*]')
+               WHEN 'OBJECT' THEN [json_extract(body, '$.Data')]
+               ELSE [] END AS records
+    FROM parsed WHERE succeeded
+)
+SELECT response_id, endpoint, parameter_key, CAST(generate_subscripts(records, 1) - 1 AS INTEGER) AS position,
+       CAST(unnest(records) AS VARCHAR) AS record
+FROM envelopes
