@@ -90,11 +90,12 @@ def approx_top_clients(extract: DataFrame, share: float = 0.01) -> DataFrame:
     """Clients holding at least ``share`` of the rows, with their row counts.
 
     Counts are combined map-side per task, so a hot client costs one partial
-    count per task; the threshold needs only the total row count.
+    count per task; the threshold compares with the total row count, a scalar
+    subquery of the same plan.
     """
-    total = extract.count()
+    total = extract.agg(F.count(F.lit(1))).scalar()
     counts = extract.groupBy("idCliente").agg(F.count(F.lit(1)).alias("approx_rows"))
-    return counts.where(F.col("approx_rows") >= F.lit(share * total))
+    return counts.where(F.col("approx_rows") >= F.lit(share) * total)
 
 
 def typed_snapshot(extract: DataFrame) -> DataFrame:

@@ -76,11 +76,12 @@ def distinct_entities(spark: SparkSession, company_table: DataFrame | None, fall
         return fallback_df
     try:
         codes = company_table.where(F.col("codigo").isNotNull()).select("codigo").distinct()
-        if codes.isEmpty():
-            return fallback_df
     except AnalysisException:
         return fallback_df
-    return codes
+    # The fallback rows survive only when the table has no code: a scalar
+    # subquery of the same plan, so nothing is computed before it runs.
+    found = codes.agg(F.count(F.lit(1))).scalar()
+    return codes.unionByName(fallback_df.where(found == F.lit(0)))
 
 
 def read_companies(spark: SparkSession, reader, fallback: list[str]) -> DataFrame:
