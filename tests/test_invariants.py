@@ -284,3 +284,34 @@ def test_incremental_load_jobs_do_not_grow_with_periods(spark, sf001, work):
     # Twelve times the periods; at most one more job, Spark's parallel listing
     # of a folder with many partition directories.
     assert counts[1] <= counts[12] <= counts[1] + 1, counts
+
+
+def test_stream_alerts_count_late_rows(spark, odd, work):
+    # Newest responses first: every later batch brings rows for earlier hours.
+    folder = _split_table(spark, odd, "api_responses", work, parts=4, order=[F.desc("fetched_at")])
+    tables = os.path.join(work, "tables")
+    os.makedirs(tables)
+    os.symlink(folder, os.path.join(tables, "api_responses.parquet"))
+    out = stream_jobs.stream_failure_alerts(spark, tables, os.path.join(work, "stream"), max_files_per_trigger=1)
+    cols, rows = EXPECTED["stream_failure_alerts"](odd)
+    assert not compare(out, cols, rows)
+
+
+def test_stream_incremental_load_restarts_without_loss_or_repeats(spark, odd, work):
+    source = read_table(spark, odd, "api_responses")
+    folder = os.path.join(work, "api_responses")
+    tables = os.path.join(work, "tables")
+    os.makedirs(tables)
+    os.symlink(folder, os.path.join(tables, "api_responses.parquet"))
+    state = os.path.join(work, "stream")
+    cutoff = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    source.where(F.col("fetched_at") >= F.lit(cutoff)).write.mode("append").parquet(folder)
+    stream_jobs.stream_incremental_load(spark, tables, state, max_files_per_trigger=1)
+    # Older responses land afterwards; the restarted stream picks up only them.
+    source.where(F.col("fetched_at") < F.lit(cutoff)).write.mode("append").parquet(folder)
+    out = stream_jobs.stream_incremental_load(spark, tables, state, max_files_per_trigger=1)
+    cols, rows = EXPECTED["stream_incremental_load"](odd)
+    assert not compare(out, cols, rows)
+    ledger = spark.read.parquet(os.path.join(state, "checkpoint_ledger"))
+    loaded_keys = {(r["endpoint"], r["parameter_key"]) for r in R.load(odd, "api_responses") if r["parameter_key"] is not None and R.succeeded(r)}
+    assert {(r.endpoint, r.parameter_key) for r in ledger.collect()} == loaded_keys
