@@ -2,9 +2,11 @@
 after their due date, and score the open ones.
 
 Features come only from values known when a title is issued: company,
-customer, amount, issue and due dates. The customer enters as its smoothed
-late rate among training titles, computed out of fold for the training rows
-themselves so a title's own label never leaks into its features.
+customer, amount, issue and due dates. The customer enters twice: as its
+smoothed late rate among training titles (computed out of fold for the
+training rows themselves, so a title's own label never leaks into its
+features) and through the trailing digit of its code, a categorical feature
+that carries over to customers with few or no settled titles.
 Training and scoring run on Spark MLlib, distributed like any other job.
 """
 
@@ -57,6 +59,7 @@ def _base_features(df: DataFrame) -> DataFrame:
             "due_day": F.coalesce(F.dayofmonth("data_vencimento"), F.lit(0)).cast("double"),
             "installment": F.coalesce(F.substring_index("parcela", "/", 1).try_cast("double"), F.lit(0.0)),
             "company": F.coalesce(F.col("codigo_empresa"), F.lit("")),
+            "customer_suffix": F.coalesce(F.substring(F.trim(F.col("codigo_cliente")), -1, 1), F.lit("")),
         }
     )
 
@@ -95,9 +98,9 @@ def fit_late_payment(titles: DataFrame, seed: int = 7) -> LatePaymentModel:
     train = _with_customer_rate(_base_features(examples), stats, prior, out_of_fold=True)
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCol="company", outputCol="company_index", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["company_index"], outputCols=["company_vector"], handleInvalid="keep"),
-            VectorAssembler(inputCols=[*NUMERIC_FEATURES, "company_vector"], outputCol="features", handleInvalid="keep"),
+            StringIndexer(inputCols=["company", "customer_suffix"], outputCols=["company_index", "suffix_index"], handleInvalid="keep"),
+            OneHotEncoder(inputCols=["company_index", "suffix_index"], outputCols=["company_vector", "suffix_vector"], handleInvalid="keep"),
+            VectorAssembler(inputCols=[*NUMERIC_FEATURES, "company_vector", "suffix_vector"], outputCol="features", handleInvalid="keep"),
             GBTClassifier(labelCol="late", featuresCol="features", maxIter=40, maxDepth=3, stepSize=0.1, seed=seed),
         ]
     )
