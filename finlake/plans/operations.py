@@ -18,7 +18,6 @@ from finlake.operators.payloads import (
     widened_long,
     fallback_envelope_records,
     record_json,
-    records_long,
     union_batches as union_by_name,
 )
 from finlake.operators.silver import dedup_keep_first as keep_first

@@ -9,7 +9,6 @@ the job's column order. Values that are JSON text are canonicalized with
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
 import statistics
 from collections import defaultdict

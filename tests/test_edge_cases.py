@@ -7,7 +7,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from finlake.operators import ledger, planning
 from finlake.operators.payloads import envelope_records, fallback_envelope_records, record_json, records_long, union_keys, widened_long
