@@ -55,6 +55,13 @@ def day_grid(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     return spark.range(1).select(F.explode(days(F.lit(start), F.lit(end))).alias("day"))
 
 
+def window_days(windows: DataFrame) -> DataFrame:
+    """One row per day of each window (``window_start`` to ``window_end``,
+    both inclusive; none when reversed), keyed ``yyyyMMdd``."""
+    grid = windows.withColumn("day", F.explode(days(F.col("window_start"), F.col("window_end"))))
+    return grid.withColumn("parameter_key", F.date_format("day", "yyyyMMdd"))
+
+
 def entity_day_grid(companies: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Every company × every day of the window, with key ``codigo_yyyyMMdd``."""
     grid = companies.select("codigo", F.explode(days(F.lit(start), F.lit(end))).alias("day"))

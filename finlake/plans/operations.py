@@ -63,6 +63,14 @@ def resolve_window(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(
     return planning.resolve_window(_responses(spark, base_dir), as_of)
 
 
+def day_grid(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Day-level requests of each recorded day-sliced request: its resolved
+    load window expanded into one request per day."""
+    responses = _responses(spark, base_dir).where(F.col("endpoint").isin(*planning.DAY_ENDPOINTS))
+    windows = planning.resolve_window(responses, as_of).join(responses.select("response_id", "endpoint"), "response_id")
+    return planning.window_days(windows).select("response_id", "endpoint", "day", "parameter_key")
+
+
 def latest_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.latest_checkpoint(read_table(spark, base_dir, "checkpoint_ledger"))
 

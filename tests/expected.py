@@ -699,6 +699,19 @@ def _done(base):
     return {k for k, r in _latest_ledger(base).items() if r["last_value"] is not None}
 
 
+@expected("day_grid")
+def day_grid(base):
+    _, windows = resolve_window(base)
+    endpoint = {r["response_id"]: r["endpoint"] for r in responses(base)}
+    rows = []
+    for rid, start, end, _ in windows:
+        if endpoint[rid] == "consulta_saldo_contabil":
+            continue
+        for d in _days(start, end) if start <= end else []:
+            rows.append((rid, endpoint[rid], d, f"{d:%Y%m%d}"))
+    return ["response_id", "endpoint", "day", "parameter_key"], rows
+
+
 @expected("latest_checkpoint")
 def latest_checkpoint(base):
     return ["endpoint", "parameter_key", "last_value", "last_success", "done"], [(*k, r["last_value"], r["last_success"], r["last_value"] is not None) for k, r in _latest_ledger(base).items()]
