@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.json import as_object
@@ -141,8 +141,11 @@ def failure_kind(parsed: DataFrame) -> Column:
 
 def response_error_summary(responses: DataFrame) -> DataFrame:
     """Failures per endpoint and kind, with the retry effort spent on them."""
-    parsed = with_payload(responses).withColumn("failure", failure_kind(F.col("payload")))
-    return parsed.where(F.col("failure").isNotNull()).groupBy("endpoint", "failure").agg(
+    parsed = with_payload(responses).withColumn("_kind", failure_kind(F.col("payload")))
+    # Gate with an explode rather than a filter: a filter on the parsed kind
+    # would be pushed below the parse and make Spark parse each body again.
+    failures = parsed.select("endpoint", "attempts", F.explode(F.when(F.col("_kind").isNotNull(), F.array("_kind"))).alias("failure"))
+    return failures.groupBy("endpoint", "failure").agg(
         F.count(F.lit(1)).alias("responses"),
         F.sum("attempts").cast("bigint").alias("attempts"),
         F.max("attempts").cast("int").alias("max_attempts"),
@@ -193,12 +196,22 @@ def schema_drift_report(responses: DataFrame) -> DataFrame:
     endpoint's record total."""
     records = envelope_records(responses)
     names = F.array_distinct(F.transform(F.map_keys(as_object(F.col("record"))), normalize_name))
-    keyed = records.select("endpoint", "fetched_at", F.explode_outer(names).alias("column_name"))
-    totals = records.groupBy("endpoint").agg(F.count(F.lit(1)).alias("records_total"))
-    per_column = keyed.where(F.col("column_name").isNotNull()).groupBy("endpoint", "column_name").agg(
+    # Each record yields one entry per Bronze name plus one marker entry, so a
+    # single aggregate counts both the records holding each name and all
+    # records of the endpoint: the records are read and parsed once.
+    entries = F.concat(
+        F.transform(F.coalesce(names, F.array().cast("array<string>")), lambda n: F.struct(n.alias("column_name"), F.lit(False).alias("_marker"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(True).alias("_marker"))),
+    )
+    exploded = records.select("endpoint", "fetched_at", F.explode(entries).alias("_e")).select("endpoint", "fetched_at", "_e.*")
+    counted = exploded.groupBy("endpoint", "column_name", "_marker").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("records_with")
     )
-    return per_column.join(totals, "endpoint").select("endpoint", "column_name", "first_seen", "last_seen", "records_with", "records_total")
+    # The window runs over the aggregated rows: one per endpoint and name.
+    total = F.max(F.when(F.col("_marker"), F.col("records_with"))).over(Window.partitionBy("endpoint"))
+    return counted.withColumn("records_total", total).where(~F.col("_marker")).select(
+        "endpoint", "column_name", "first_seen", "last_seen", "records_with", "records_total"
+    )
 
 
 def normalize_column_names(responses: DataFrame) -> DataFrame:
