@@ -315,3 +315,19 @@ def test_stream_incremental_load_restarts_without_loss_or_repeats(spark, odd, wo
     ledger = spark.read.parquet(os.path.join(state, "checkpoint_ledger"))
     loaded_keys = {(r["endpoint"], r["parameter_key"]) for r in R.load(odd, "api_responses") if r["parameter_key"] is not None and R.succeeded(r)}
     assert {(r.endpoint, r.parameter_key) for r in ledger.collect()} == loaded_keys
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["silver_dedup", "envelope_unwrap", "envelope_unwrap_fallback", "schema_drift_report", "response_error_summary",
+     "row_counts", "run_audit", "freshness_check", "normalize_column_names", "trial_balance", "records_to_strings"],
+)
+def test_each_body_is_parsed_once(spark, sf001, name):
+    from tests.jobs import JOBS
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan_text(JOBS[name](spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("parseJson(body") == 1
