@@ -44,9 +44,14 @@ def shared_base(spark: SparkSession) -> str:
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if base:
         return base
+    key = id(spark.sparkContext)
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered and key not in _LOCAL_BASES:
+        # A checkpoint folder set on the context is shared by definition; work
+        # goes beside the folder Spark made for this application inside it.
+        return os.path.dirname(registered.rstrip("/"))
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    key = id(spark.sparkContext)
     if key not in _LOCAL_BASES:
         base = tempfile.mkdtemp(prefix="finlake-")
         spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
