@@ -27,13 +27,11 @@ def spark():
     from finlake.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="finlake-tests-")
-    session = build_session(
-        "local[4]",
-        "finlake-tests",
-        shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
-    )
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session = build_session("local[4]", "finlake-tests", shuffle_partitions=8, extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+    # Use the shared folder the environment names; only where none is named,
+    # register a folder of this test run.
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
