@@ -182,6 +182,13 @@ def quarantine_reason(parsed: DataFrame) -> Column:
     )
 
 
+def classify_for_quarantine(responses: DataFrame) -> DataFrame:
+    """Every response with its parsed ``payload`` and ``reason`` (null when
+    loadable), in one projection."""
+    parsed = with_payload(responses)
+    return parsed.withColumn("reason", quarantine_reason(F.col("payload"))).drop("is_object", "refused", "succeeded")
+
+
 def split_quarantine(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split responses into (loadable, quarantined with ``reason``)."""
     parsed = with_payload(responses).withColumn("reason", quarantine_reason(F.col("payload")))

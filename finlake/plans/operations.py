@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from finlake.operators import ledger, monitoring, planning
 from finlake.functions.json import field, scalar_text
 from finlake.operators.payloads import (
+    data_records,
     envelope_records,
     union_keys,
     widened_long,
@@ -140,13 +141,26 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.late_arrivals(_responses(spark, base_dir))
 
 
-def quarantine_bad_responses(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Write unusable responses, body and error included, to the quarantine
-    table and return their reasons; loadable rows go on to unwrapping."""
-    loadable, quarantined = monitoring.split_quarantine(_responses(spark, base_dir))
-    path = quarantine_path or os.path.join(run_folder(spark, "quarantine"), "api_responses_quarantine")
-    quarantined.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select("response_id", "endpoint", "parameter_key", "reason")
+def quarantine_bad_responses(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Validate landed responses: write the unusable ones, body and error
+    included, to the quarantine table, unwrap only the loadable ones into
+    Bronze records, and return the quarantined rows with their reasons.
+
+    Responses are parsed and classified once and landed; both outputs are
+    read from that copy.
+    """
+    work = work or run_folder(spark, "quarantine")
+    classified = monitoring.classify_for_quarantine(_responses(spark, base_dir))
+    classified.write.mode("overwrite").parquet(os.path.join(work, "classified"))
+    landed = spark.read.parquet(os.path.join(work, "classified"))
+    quarantine_path = os.path.join(work, "api_responses_quarantine")
+    landed.where(F.col("reason").isNotNull()).drop("payload").write.mode("append").parquet(quarantine_path)
+    loadable = landed.select(
+        "response_id", "endpoint", "parameter_key", "fetched_at",
+        F.posexplode(F.when(F.col("reason").isNull(), data_records(F.col("payload")))).alias("position", "record"),
+    )
+    loadable.write.mode("overwrite").parquet(os.path.join(work, "bronze_records"))
+    return spark.read.parquet(quarantine_path).select("response_id", "endpoint", "parameter_key", "reason")
 
 
 def loadable_records(spark: SparkSession, base_dir: str) -> DataFrame:
