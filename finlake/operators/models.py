@@ -115,6 +115,10 @@ def score_late_payment(model: LatePaymentModel, titles: DataFrame) -> DataFrame:
 
 
 def late_payment_model(titles: DataFrame) -> DataFrame:
-    """Train on all settled titles and score the open and partly paid ones."""
+    """Train on all settled titles and score the open and partly paid ones.
+    Without any settled title there is nothing to learn from, and every open
+    title gets the neutral score 0.5."""
+    if settled_examples(titles).isEmpty():
+        return open_titles(titles).select(*KEY, F.lit(0.5).alias("p_late"))
     model = fit_late_payment(titles)
     return score_late_payment(model, open_titles(titles))

@@ -153,6 +153,9 @@ def widen_records(records: DataFrame, keys: Sequence[str], keep: Sequence[str],
 
 def widened_long(records: DataFrame, keys: Sequence[str], keep: Sequence[str], record: str = "record") -> DataFrame:
     """Long form of :func:`widen_records`: one row per record and key."""
+    if not keys:
+        empty = records.select(*keep, F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"))
+        return empty.where(F.lit(False))
     cells = F.array(*[F.struct(F.lit(k).alias("column_name"), value_text(field(F.col(record), k)).alias("value")) for k in keys])
     return records.select(*keep, F.explode(cells).alias("cell")).select(*keep, "cell.column_name", "cell.value")
 

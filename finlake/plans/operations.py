@@ -213,8 +213,10 @@ def raw_archive(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(202
     """Archive every landed response by ingest date and report the expired
     partitions; nothing is deleted."""
     path = archive_path or os.path.join(run_folder(spark, "archive"), "api_responses_raw")
-    archive_raw(_responses(spark, base_dir), path)
-    return expired_partitions(spark.read.parquet(path), as_of)
+    responses = _responses(spark, base_dir)
+    archive_raw(responses, path)
+    archived = spark.read.schema(responses.schema.add("ingest_date", "date")).parquet(path)
+    return expired_partitions(archived, as_of)
 
 
 def safe_read(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:

@@ -331,3 +331,29 @@ def test_each_body_is_parsed_once(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("parseJson(body") == 1
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="finlake-empty-")
+    for name in ("api_responses", "checkpoint_ledger", "job_log", "invoice_extract", "opportunity_phase", "customer_cdc", "company_bronze", "state_region"):
+        read_table(spark, sf001, name).limit(0).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    yield folder
+    shutil.rmtree(folder, ignore_errors=True)
+
+
+def test_every_job_accepts_empty_tables(spark, empty_tables):
+    from tests.jobs import JOBS
+
+    failures = []
+    for name, job in JOBS.items():
+        try:
+            rows = job(spark, empty_tables).collect()
+        except Exception as err:
+            failures.append(f"{name}: {type(err).__name__}: {str(err)[:200]}")
+            continue
+        if name == "row_counts":
+            assert [tuple(r) for r in rows] == [(None, 0, True)]
+        elif name in ("envelope_unwrap", "silver_dedup", "gold_sales_kpi", "full_load", "records_to_strings", "job_health", "cdc_apply"):
+            assert rows == [], name
+    assert not failures, "\n".join(failures)
