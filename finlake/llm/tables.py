@@ -14,11 +14,11 @@ from finlake.session import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def land(df: DataFrame, name: str) -> DataFrame:
+def land(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so later steps
     neither repeat its work nor depend on the executors that did it."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
