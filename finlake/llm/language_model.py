@@ -21,14 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.llm.blocks import BLOCK, hash_cuts, pack_texts, restore, row_ids, shrink, unpack_texts
 from finlake.llm.hashing import mix, word_hashes
-from finlake.llm.tables import land, text_slices
+from finlake.llm.tables import land
 from finlake.sources.tables import read_table
 
 HELD_OUT, TRAINING, TUNING = 0, 1, 2
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-_BLOCK = "block long, kind int, ids binary, known_ids binary, ends binary, texts binary"
-_BLOCK_BYTES = 4 << 20
 # Mixture ratios are gathered to an eighth of a factor of two.
 _STEPS = 8
 _NEVER = -(1 << 14)
@@ -48,7 +47,7 @@ def score_texts(documents: DataFrame, kind: Column, doc_id: str = "doc_id", text
     counts with 0.1 added to each, and ``score``, that of the model.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(kind, F.lit(TRAINING)).cast("int").alias("kind"), F.col(text).alias("text"))
-    blocks = land(rows.mapInArrow(_pack, _BLOCK), "text-blocks", compression="zstd")
+    blocks = land(rows.mapInArrow(pack_texts, BLOCK), "text-blocks", compression="zstd")
     ranges = 1 << max(4, (blocks.count() // 4).bit_length())
     asked = blocks.mapInArrow(_asker(ranges), "range int, block long, kind int, n int, keys binary, counts binary")
     counts = land(asked.groupBy("range").applyInArrow(_answer, _ANSWER), "ngram-counts", compression="zstd")
@@ -67,42 +66,10 @@ def score_texts(documents: DataFrame, kind: Column, doc_id: str = "doc_id", text
     )
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole texts of one kind."""
-    from pyspark import TaskContext
-
-    number = TaskContext.get().partitionId() << 32
-    held: dict[int, list[pa.RecordBatch]] = {}
-
-    def block(kind: int) -> pa.RecordBatch:
-        nonlocal number
-        number += 1
-        rows = pa.Table.from_batches(held.pop(kind)).combine_chunks()
-        texts = pc.cast(rows["text"].fill_null("").combine_chunks(), pa.large_binary())
-        ends = np.cumsum(pc.binary_length(texts).to_numpy())
-        data = b"".join(texts.to_pylist())
-        packed = ends[-1:].tobytes() + pa.compress(data, "zstd", asbytes=True)
-        known = rows["id"].is_valid().to_numpy()
-        values = [rows["id"].fill_null(0).to_numpy().tobytes(), known.tobytes(), ends.astype(np.int64).tobytes(), packed]
-        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([kind], pa.int32()), *[pa.array([v], pa.binary()) for v in values]], names=["block", "kind", "ids", "known_ids", "ends", "texts"])
-
-    for batch in text_slices(batches, most_bytes=_BLOCK_BYTES // 4):
-        kinds = batch["kind"].to_numpy()
-        for kind in np.unique(kinds).tolist():
-            held.setdefault(kind, []).append(batch.filter(pa.array(kinds == kind)))
-            if sum(b["text"].nbytes for b in held[kind]) >= _BLOCK_BYTES:
-                yield block(kind)
-    for kind in sorted(held):
-        yield block(kind)
-
-
 def _tokens(texts: bytes, ends: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all tokens of a block and of each with the one before it, and
     the index of the first token of every text."""
-    ends = np.frombuffer(ends, np.int64)
-    data = pa.decompress(texts[8:], int.from_bytes(texts[:8], "little"), "zstd") if ends[-1] else pa.py_buffer(b"")
-    offsets = np.concatenate(([0], ends))
-    words, first = word_hashes(pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), data))
+    words, first = word_hashes(unpack_texts(texts, ends))
     first = first + np.arange(len(first))
     token = np.full(first[-1], _END)
     inner = np.ones(len(token), dtype=bool)
@@ -116,7 +83,7 @@ def _tokens(texts: bytes, ends: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _asker(ranges: int):
     """Turn blocks into questions: their distinct n-grams with their counts,
     one row per range of hashes."""
-    cuts = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
+    cuts = hash_cuts(ranges)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +95,7 @@ def _asker(ranges: int):
                     for part in range(ranges):
                         a, b = at[part], at[part + 1]
                         if a < b:
-                            out.append((part, block, kind, n, _shrink(keys[a:b]), counts[a:b].astype(np.uint32).tobytes()))
+                            out.append((part, block, kind, n, shrink(keys[a:b]), counts[a:b].astype(np.uint32).tobytes()))
                 columns = list(zip(*out, strict=True))
                 types = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["range", "block", "kind", "n", "keys", "counts"])
@@ -136,15 +103,6 @@ def _asker(ranges: int):
     return ask
 
 
-def _shrink(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte by byte, which compresses well."""
-    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _restore(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
 # counts: in training and tuning documents; fit_counts: without the tuning ones,
 # for tuning blocks. A row without a block sums up the single words of its range.
 _ANSWER = "block long, kind int, n int, range int, counts binary, fit_counts binary, tokens long, fit_tokens long, types long"
@@ -157,7 +115,7 @@ def _answer(asked: pa.Table) -> pa.Table:
         rows = asked.filter(pc.equal(asked["n"], n))
         if not len(rows):
             continue
-        keys = [_restore(k) for k in rows["keys"].to_pylist()]
+        keys = [restore(k) for k in rows["keys"].to_pylist()]
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"].to_pylist()])
         kinds = rows["kind"].to_numpy()
         sizes = [len(k) for k in keys]
@@ -243,7 +201,7 @@ def _score(block: pa.Table, answers: pa.Table, weights: np.ndarray, tokens: int,
     mixed = weights[_bucket(before)]
     model = mixed[:, 0] * both / np.maximum(before, 1) + mixed[:, 1] * single / max(tokens, 1) + mixed[:, 2] / (types + 1)
     base = (single + 0.1) / (tokens + 0.1 * (types + 1))
-    ids = pa.array(np.frombuffer(block["ids"][0].as_py(), np.int64), mask=~np.frombuffer(block["known_ids"][0].as_py(), bool))
+    ids = row_ids(block["ids"][0].as_py(), block["known_ids"][0].as_py())
     size = len(ids)
     return pa.table(
         {

@@ -19,13 +19,16 @@ class SortedRuns:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
-        self.levels: dict[int, DataFrame] = {}
+        self.levels: dict[int, str] = {}
 
     def add(self, counts: DataFrame) -> None:
         """Add a batch of ``key`` and ``n``, one row per key."""
         run, level = self._write(counts), 0
         while level in self.levels:
-            run = self._write(_summed([self.levels.pop(level), run]))
+            merged = [self.levels.pop(level), run]
+            run = self._write(self._summed(merged))
+            for path in merged:
+                remove_run(self.spark, path)
             level += 1
         self.levels[level] = run
 
@@ -33,18 +36,19 @@ class SortedRuns:
         """``key`` and its count ``n`` over all runs."""
         if not self.levels:
             return self.spark.createDataFrame([], "key long, n long")
-        return _summed(list(self.levels.values()))
+        return self._summed(list(self.levels.values()))
 
-    def _write(self, counts: DataFrame) -> DataFrame:
+    def _summed(self, paths: list[str]) -> DataFrame:
+        runs = self.spark.read.schema("key long, n long").parquet(*paths)
+        return runs if len(paths) == 1 else runs.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def _write(self, counts: DataFrame) -> str:
         path = run_folder(self.spark, f"{self.name}-run")
         counts.select("key", F.col("n").cast("long").alias("n")).sortWithinPartitions("key").write.parquet(path)
-        return self.spark.read.schema("key long, n long").parquet(path)
+        return path
 
 
-def _summed(runs: list[DataFrame]) -> DataFrame:
-    if len(runs) == 1:
-        return runs[0]
-    merged = runs[0]
-    for run in runs[1:]:
-        merged = merged.unionByName(run)
-    return merged.groupBy("key").agg(F.sum("n").alias("n"))
+def remove_run(spark: SparkSession, path: str) -> None:
+    """Delete a run that this process wrote and has merged into another."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
