@@ -22,10 +22,9 @@ from finlake.sources.tables import read_table
 
 # Labelled rows to learn from, at most: the index has a fixed size.
 MAX_EXAMPLES = 4000
-NEIGHBOURS = 15
+NEIGHBOURS = 31
 BLOCK = 64
 REJECT_FROM = 0.7
-_STEM_BYTES = 5
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -34,8 +33,11 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The first five bytes of every run of letters as a number, which groups
-    inflected forms, and where each text's runs start."""
+    """Beginnings of all runs of letters, as numbers, and where each text's start.
+
+    Every run gives its first five bytes and its first seven (0 if it is
+    shorter), so inflected forms of a word fall together.
+    """
     data, offsets = text_bytes(texts)
     data = _LOWER[data]
     letter = np.zeros(len(data) + 2, dtype=bool)
@@ -43,12 +45,23 @@ def stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     starts = np.flatnonzero(letter[1:] & (~letter[:-1] | cut))
-    ends = np.flatnonzero(letter[:-1] & (~letter[1:] | cut))
-    padded = np.append(data, np.zeros(_STEM_BYTES, np.uint8)).astype(np.int64)
-    out = np.zeros(len(starts), np.int64)
-    for i in range(_STEM_BYTES):
-        out |= np.where(starts + i < ends, padded[starts + i], 0) << (8 * i)
-    return out, np.searchsorted(starts, offsets)
+    size = np.flatnonzero(letter[:-1] & (~letter[1:] | cut)) - starts
+    padded = np.append(data, np.zeros(8, np.uint8))
+    first = np.zeros(len(starts), np.int64)
+    for i in range(5):
+        first |= np.where(i < size, padded[starts + i], 0).astype(np.int64) << (8 * i)
+    more = first | padded[starts + 5].astype(np.int64) << 40 | padded[starts + 6].astype(np.int64) << 48
+    out = np.stack([first, np.where(size >= 7, more, 0)], axis=1).ravel()
+    return out, 2 * np.searchsorted(starts, offsets)
+
+
+def repeated_terms(found: np.ndarray) -> np.ndarray:
+    """The terms of a text: its stems, and again those found at least two, four
+    and eight times in every 500 words, since a common stem may tell much when
+    it piles up."""
+    words, count = np.unique(found[found != 0], return_counts=True)
+    dense = count / max(1.0, len(found) / 1000)
+    return np.concatenate([words, *[words[dense >= 1 << level] | level << 56 for level in (1, 2, 3)]])
 
 
 @dataclass
@@ -65,26 +78,30 @@ class ExampleIndex:
     none_rate: float
 
     @classmethod
-    def fit(cls, ids: np.ndarray, toxic: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> ExampleIndex:
-        """``counts``: stems and how often each occurs, for every example.
+    def fit(cls, ids: np.ndarray, toxic: np.ndarray, texts: list[np.ndarray]) -> ExampleIndex:
+        """``texts``: the terms of every example, from :func:`repeated_terms`.
 
-        Terms are stems found in at least 1 % of the toxic examples (and three)
-        whose share among toxic examples is twenty times that among the others.
+        Those are kept whose share among toxic examples is eight times that
+        among the others, and too high for chance: even with as many terms tried
+        as there are, one that means nothing gets in once in twenty fits.
         """
         n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
         empty = np.zeros(0, np.int64)
-        every = [np.concatenate([c[0] for c, t in zip(counts, toxic, strict=True) if t == want] or [empty]) for want in (True, False)]
+        every = [np.concatenate([c for c, t in zip(texts, toxic, strict=True) if t == want] or [empty]) for want in (True, False)]
         found, in_toxic = np.unique(every[0], return_counts=True)
         others, in_clean = np.unique(every[1], return_counts=True)
         at = np.minimum(np.searchsorted(others, found), max(len(others) - 1, 0))
         clean = np.where(others[at] == found, in_clean[at], 0) if len(others) else np.zeros(len(found))
-        chosen = (in_toxic >= max(3, 0.01 * n_toxic)) & (in_toxic / max(n_toxic, 1) >= 20 * (clean + 0.5) / (n_clean + 1))
+        usual = n_toxic * (clean + 1) / (n_clean + 1)
+        # Chernoff's bound for a Poisson count this far above its mean.
+        rare = in_toxic * np.log(in_toxic / usual) - in_toxic + usual >= np.log(20 * max(len(found), 1))
+        chosen = rare & (in_toxic / max(n_toxic, 1) >= 8 * (clean + 0.5) / (n_clean + 1))
         terms, df = found[chosen], (in_toxic + clean)[chosen]
         idf = np.log((len(ids) + 1) / (df + 1)) + 1
 
         # Examples that share their heaviest terms become neighbours, so that
         # few blocks have a large weight for a term.
-        vectors = [weigh(terms, idf, *c) for c in counts]
+        vectors = [weigh(terms, idf, c) for c in texts]
         held = [i for i, v in enumerate(vectors) if len(v[0])]
         order = np.array(sorted(held, key=lambda i: (vectors[i][0][np.argsort(-vectors[i][1], kind="stable")].tolist(), ids[i])), dtype=np.int64)
         rows = [[] for _ in terms]
@@ -129,14 +146,18 @@ class ExampleIndex:
         return float((votes @ self.toxic[rows] + self.base_rate) / (votes.sum() + 1)), self.ids[rows].tolist()
 
 
-def weigh(terms: np.ndarray, idf: np.ndarray, found: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and TF-IDF weights, as a unit vector, of the known terms in a text."""
+def weigh(terms: np.ndarray, idf: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and TF-IDF weights, as a unit vector, of the known terms in a text;
+    how often a stem occurs shows in its repeated terms."""
     if not len(terms) or not len(found):
         return np.zeros(0, np.int64), np.zeros(0)
     at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-    known = terms[at] == found
-    weights = (1 + np.log(count[known])) * idf[at[known]]
-    return at[known], weights / np.sqrt((weights**2).sum()) if known.any() else weights
+    at = np.sort(at[terms[at] == found])
+    return at, idf[at] / np.sqrt((idf[at] ** 2).sum()) if len(at) else idf[at]
+
+
+def _slot(stems: np.ndarray) -> np.ndarray:
+    return (stems.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
 def fit_examples(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
@@ -153,13 +174,12 @@ def fit_examples(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found, first = stems(batch["text"])
-            each = [np.unique(found[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:], strict=True)]
-            values = [pa.array([x[i].astype(np.int64).tobytes() for x in each], pa.binary()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch["id"].cast(pa.int64()), batch["toxic"], *values], names=["id", "toxic", "stems", "counts"])
+            terms = [repeated_terms(found[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["id"].cast(pa.int64()), batch["toxic"], pa.array(terms, pa.binary())], names=["id", "toxic", "terms"])
 
-    rows = texts.mapInArrow(count, "id long, toxic int, stems binary, counts binary").toArrow().combine_chunks().sort_by([("id", "ascending"), ("toxic", "ascending")])
-    counts = [(np.frombuffer(s, np.int64), np.frombuffer(c, np.int64)) for s, c in zip(rows["stems"].to_pylist(), rows["counts"].to_pylist(), strict=True)]
-    return ExampleIndex.fit(rows["id"].to_numpy(), rows["toxic"].to_numpy() == 1, counts)
+    rows = texts.mapInArrow(count, "id long, toxic int, terms binary").toArrow().combine_chunks().sort_by([("id", "ascending"), ("toxic", "ascending")])
+    terms = [np.frombuffer(t, np.int64) for t in rows["terms"].to_pylist()]
+    return ExampleIndex.fit(rows["id"].to_numpy(), rows["toxic"].to_numpy() == 1, terms)
 
 
 def score_toxicity(documents: DataFrame, examples: ExampleIndex, text: str = "text", keep: list[Column] | None = None) -> DataFrame:
@@ -174,19 +194,21 @@ def score_toxicity(documents: DataFrame, examples: ExampleIndex, text: str = "te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
+        likely = np.zeros(1 << 20, dtype=bool)
+        likely[_slot(index.terms & ((1 << 56) - 1))] = True
         seen: dict[bytes, tuple[float, list[int]]] = {}
         for batch in text_slices(batches):
             found, first = stems(batch["text"])
-            known = np.flatnonzero(np.isin(found, index.terms))
-            found, first = found[known], np.searchsorted(known, first)
+            known = likely[_slot(found)]
             scores, evidence = [], []
             for a, b in zip(first[:-1], first[1:], strict=True):
-                words, count = np.unique(found[a:b], return_counts=True)
-                key = words.tobytes() + count.tobytes()
+                terms = repeated_terms(np.where(known[a:b], found[a:b], 0)) if known[a:b].any() else found[:0]
+                terms = terms[np.isin(terms, index.terms)]
+                key = terms.tobytes()
                 if key not in seen:
                     if len(seen) >= 100_000:
                         seen.clear()
-                    seen[key] = index.score(*weigh(index.terms, index.idf, words, count))
+                    seen[key] = index.score(*weigh(index.terms, index.idf, terms))
                 scores.append(seen[key][0])
                 evidence.append(seen[key][1])
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], names=["row", "score", "evidence"])
