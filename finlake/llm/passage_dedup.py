@@ -18,28 +18,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.llm.blocks import BLOCK, compress, decompress, hash_cuts, pack_texts, restore, row_ids, shrink, unpack_texts
 from finlake.llm.hashing import mix, prefix_hashes, substring_hashes, text_bytes
-from finlake.llm.runs import remove_run
-from finlake.llm.tables import land
+from finlake.llm.tables import land, remove_landed
 from finlake.session import run_folder
 from finlake.sources.tables import read_table
 
 LENGTH = 400
 CORE = 128
 _STEP_BYTES = 1 << 20
-_ENTRY = "core long, stretch long, n long, first_block long"
+_ENTRY = "core long, stretch long, n int, block long"
 
 
 class SuffixIndex:
     """Sorted arrays of suffix entries, batch after batch.
 
     Two arrays on one level merge into one on the next, so n batches leave
-    log2(n) + 1 arrays at most. Entries: ``core``, ``stretch``, ``n`` (how often)
-    and ``first_block``.
+    log2(n) + 1 arrays at most. An entry holds ``core``, ``stretch``, ``n`` (how
+    often it occurs in its block) and ``block``.
     """
 
     def __init__(self, spark: SparkSession):
@@ -50,32 +49,41 @@ class SuffixIndex:
         array, level = self._write(entries), 0
         while level in self.levels:
             merged = [self.levels.pop(level), array]
-            array = self._write(self._read(*merged))
+            array = self._write(self._read(*merged).repartition("core"))
             for path in merged:
-                remove_run(self.spark, path)
+                remove_landed(self.spark, path)
             level += 1
         self.levels[level] = array
 
     def matches(self) -> DataFrame:
-        """Scan all arrays together by core: the entries that occur twice
-        (``whole``) or share their core with others (``contested``)."""
-        entries = _merged(self._read(*self.levels.values()))
-        cores = entries.groupBy("core").agg(F.count("*").alias("stretches"), F.sum("n").alias("all")).where(F.col("all") > 1)
-        return entries.join(cores, "core").select("stretch", (F.col("n") > 1).alias("whole"), (F.col("stretches") > 1).alias("contested"), "first_block")
+        """Scan all arrays together, core by core, for entries that recur.
+
+        ``block``, ``stretch``, ``whole`` (it occurs twice as it is) and
+        ``listed``: its strings are to be looked up one by one, since its core
+        recurs in other stretches too. Of the copies of a stretch, only the one
+        in the lowest block is listed, for others to find.
+        """
+        core, stretch = Window.partitionBy("core"), Window.partitionBy("core", "stretch")
+        entries = self._read(*self.levels.values()).repartition("core").withColumn("copies", F.sum("n").over(stretch)).withColumn("lowest", F.min("block").over(stretch))
+        entries = entries.withColumn("all", F.sum("n").over(core)).where(F.col("all") > 1)
+        listed = (F.col("copies") < F.col("all")) & (F.col("block") == F.col("lowest"))
+        return entries.select("block", "stretch", (F.col("copies") > 1).alias("whole"), listed.alias("listed")).where("whole or listed")
+
+    def remove(self) -> None:
+        """Delete all arrays."""
+        for path in self.levels.values():
+            remove_landed(self.spark, path)
+        self.levels.clear()
 
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(_ENTRY).parquet(*paths)
 
     def _write(self, entries: DataFrame) -> str:
         path = run_folder(self.spark, "suffix-array")
-        _merged(entries).sortWithinPartitions("core", "stretch").write.parquet(path)
+        entries.sortWithinPartitions("core", "stretch").write.parquet(path)
         return path
 
 
-def _merged(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("core", "stretch").agg(F.sum("n").alias("n"), F.min("first_block").alias("first_block"))
-
-
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int, core: int) -> tuple[np.ndarray, ...]:
     """Stretches of consecutive strings with one anchor, over texts in a row:
     first and last start, hash of the core and hash of the stretch."""
@@ -129,7 +137,8 @@ def drop_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: s
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.lit(0).alias("kind"), F.col(text).alias("text"))
-    blocks = land(rows.mapInArrow(pack_texts, BLOCK), "text-blocks", compression="zstd")
+    blocks_at = run_folder(spark, "text-blocks")
+    blocks = land(rows.mapInArrow(pack_texts, BLOCK), "text-blocks", "zstd", blocks_at)
     ranges = 1 << max(4, (blocks.count() // 4).bit_length())
 
     def entries(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,27 +147,20 @@ def drop_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: s
                 parts = [stretches(data, offsets, length, core)[2:] for _, _, data, offsets in _steps(unpack_texts(texts, ends))]
                 cores, whole = (np.concatenate(x) for x in zip(*parts, strict=True))
                 _, first, n = np.unique(whole, return_index=True, return_counts=True)
-                columns = [cores[first].view(np.int64), whole[first].view(np.int64), n.astype(np.int64), np.full(len(n), block)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["core", "stretch", "n", "first_block"])
+                columns = [cores[first].view(np.int64), whole[first].view(np.int64), n.astype(np.int32), np.full(len(n), block)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["core", "stretch", "n", "block"])
 
-    listed = land(blocks.select("block", "ends", "texts").mapInArrow(entries, _ENTRY), "suffixes")
     index = SuffixIndex(spark)
     for batch in range(batches):
-        index.add(listed.where(F.pmod("first_block", F.lit(batches)) == batch))
-    matches = index.matches().withColumnRenamed("first_block", "witness")
-    # An entry's strings are looked up if it is contested and occurs once; those
-    # of the first copy are listed too, so that others can find them.
-    flags = (
-        listed.select("stretch", F.col("first_block").alias("block"))
-        .join(matches, "stretch")
-        .select("block", "stretch", "whole", (F.col("contested") & (~F.col("whole") | (F.col("block") == F.col("witness")))).alias("listed"))
-        .where("whole or listed")
-    )
+        index.add(blocks.where(F.pmod("block", F.lit(batches)) == batch).select("block", "ends", "texts").mapInArrow(entries, _ENTRY))
+    flags = index.matches()
 
     def settle(block: pa.Table, flags: pa.Table) -> pa.Table:
         return _settle(block, flags, length, core, ranges)
 
     settled = land(blocks.groupBy("block").cogroup(flags.groupBy("block")).applyInArrow(settle, _SETTLED), "passages", compression="zstd")
+    index.remove()
+    remove_landed(spark, blocks_at)
     asked = settled.where("keys is not null").select("range", "block", "keys", "counts")
     answers = asked.groupBy("range").applyInArrow(_repeated, "block long, keys binary")
     open_ = settled.where("open is not null").select("block", "doc_id", "open", "covered", "starts")

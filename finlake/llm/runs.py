@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.llm.tables import remove_landed
 from finlake.session import run_folder
 
 
@@ -28,7 +29,7 @@ class SortedRuns:
             merged = [self.levels.pop(level), run]
             run = self._write(self._summed(merged))
             for path in merged:
-                remove_run(self.spark, path)
+                remove_landed(self.spark, path)
             level += 1
         self.levels[level] = run
 
@@ -47,8 +48,3 @@ class SortedRuns:
         counts.select("key", F.col("n").cast("long").alias("n")).sortWithinPartitions("key").write.parquet(path)
         return path
 
-
-def remove_run(spark: SparkSession, path: str) -> None:
-    """Delete a run that this process wrote and has merged into another."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

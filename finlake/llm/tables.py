@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.session import run_folder
@@ -14,14 +14,21 @@ from finlake.session import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def land(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def land(df: DataFrame, name: str, compression: str = "snappy", path: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so later steps
-    neither repeat its work nor depend on the executors that did it."""
-    path = run_folder(df.sparkSession, name)
+    neither repeat its work nor depend on the executors that did it. ``path``
+    names a new folder for it that the caller will remove."""
+    path = path or run_folder(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_landed(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; none for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
