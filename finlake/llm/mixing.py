@@ -94,8 +94,11 @@ def mix_sources(
             (reading(first) + reading(second)).alias("taken"),
             F.when(reading(first) > 0, _time_of(first / goal, F.col("lead"))).alias("position"),
             F.when(reading(second) > 0, _time_of(second / goal, F.col("lead"))).alias("repeat_position"),
+            "place",
         )
-        .orderBy(F.col("position").asc_nulls_last())
+        # The place tells apart the many documents that have no position.
+        .orderBy(F.col("position").asc_nulls_last(), "place")
+        .drop("place")
     )
 
 
