@@ -115,7 +115,8 @@ def _link_families(docs: DataFrame, families: DataFrame, percent: int) -> DataFr
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     members = families.join(parts, "family").withColumn("part", part).drop("n_shingles")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
-    texts = docs.join(members, "id").dropDuplicates(["id"]).withColumn("pair", F.explode(pairs))
+    # Members can be a large share of all rows: merged at every size, not broadcast.
+    texts = docs.join(members.hint("merge"), "id").dropDuplicates(["id"]).withColumn("pair", F.explode(pairs))
 
     def link(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by("id")
