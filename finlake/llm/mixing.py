@@ -35,11 +35,12 @@ def mix_sources(
     leads: Sequence[float] = LEADS,
     share: float = 1.5,
     most_repeats: float = 2.0,
+    in_order: bool = True,
 ) -> DataFrame:
     """Plan how much of every document a training mix takes, and when.
 
-    One row per input row, sorted by training position (documents that are not
-    taken come last):
+    One row per input row, sorted by training position unless ``in_order`` is
+    false (documents that are not taken come last):
 
     * ``row``: struct of the columns named in ``keep`` (all by default), which
       therefore cannot clash with the columns added here;
@@ -85,7 +86,7 @@ def mix_sources(
         return F.greatest(F.lit(0), F.least(goal - offset, size))
 
     first, second = F.col("start"), F.col("start") + whole
-    return (
+    plan = (
         rows.join(parts, ["line", "part"])
         .withColumn("start", start)
         .join(targets, "line")
@@ -96,10 +97,11 @@ def mix_sources(
             F.when(reading(second) > 0, _time_of(second / goal, F.col("lead"))).alias("repeat_position"),
             "place",
         )
-        # The place tells apart the many documents that have no position.
-        .orderBy(F.col("position").asc_nulls_last(), "place")
-        .drop("place")
     )
+    if in_order:
+        # The place tells apart the many documents that have no position.
+        plan = plan.orderBy(F.col("position").asc_nulls_last(), "place")
+    return plan.drop("place")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], leads: Sequence[float], share: float, most_repeats: float) -> DataFrame:
