@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as the mix reads it. The one
     at which a source reaches its target is read whole."""
-    mixed = mix_sources(docs)
+    mixed = mix_sources(docs, in_order=False)
     reads = F.array_compact(F.array("position", "repeat_position"))
     return mixed.select("row", F.explode(reads).alias("at")).orderBy("at").select("row.*")
 
