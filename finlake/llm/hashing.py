@@ -27,7 +27,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
         known = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        if n <= 1 << 23:
+        if n <= 1 << 22:
             _powers[int(base)] = known
     return known[:n]
 

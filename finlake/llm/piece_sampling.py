@@ -25,7 +25,7 @@ from finlake.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass

@@ -41,7 +41,7 @@ def text_row_key(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
     return [F.coalesce(F.col(doc_id), F.lit(-1)).cast("long").alias("row_id"), F.xxhash64(doc_id, text).alias("row_hash")]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20, most_rows: int = 4096) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 20, most_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut record batches into consecutive pieces of a few megabytes of text,
     which bounds the memory of array operations; a longer text stands alone."""
     for batch in batches:
