@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from finlake.session import shared_base
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of ``edges`` with the smallest node of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    while True:
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
             break

@@ -8,13 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here assumes: UTC clocks and adaptive execution.
+# Settings every job here assumes: UTC clocks, adaptive execution, and JSON
+# objects that may repeat a key (the last value counts).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
