@@ -19,6 +19,8 @@ from finlake.sources.tables import read_table
 
 BLOCK_ROWS = 4096
 STEP = 8
+# Blocks of candidates that share one copy of the queries.
+GROUP_BLOCKS = 4
 _BLOCK = "width int, ids binary, columns binary"
 
 
@@ -39,14 +41,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "vec_
     ``vec_id`` and ``score``; ties go to the smaller id.
 
     Blocks of queries meet blocks of candidates, each pair in its own step, and
-    a pair passes on k rows a query at most.
+    a pair passes on k rows a query at most. Candidate blocks are dealt into
+    groups, each of which gets its own copy of the query blocks, so vectors of
+    one width spread over all tasks.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("is_query")).where("id is not null and vector is not null")
     parts = max(1, -(-rows.count() // BLOCK_ROWS))
     candidates = rows.select("id", "vector").repartition(parts).mapInArrow(_pack, _BLOCK)
     queries = rows.where("is_query").select("id", "vector").repartition(max(1, parts // 64)).mapInArrow(_pack, _BLOCK)
-    queries = queries.select(F.col("width").alias("query_width"), F.col("ids").alias("query_ids"), F.col("columns").alias("query_columns"))
-    pairs = candidates.crossJoin(queries).where("width = query_width")
+    groups = -(-parts // GROUP_BLOCKS)
+    every_group = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("part")
+    queries = queries.select("width", every_group, F.col("ids").alias("query_ids"), F.col("columns").alias("query_columns"))
+    candidates = candidates.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(groups).cast("long")))
+    keys = ["width", "part"]
+    pairs = candidates.repartition(groups, *keys).join(queries.repartition(groups, *keys), keys)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
