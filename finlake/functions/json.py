@@ -26,14 +26,15 @@ def is_json_object_text(text: Column | str) -> Column:
 
 
 def field(value: Column, name: str, type_name: str = "variant") -> Column:
-    """Read a top-level key of a VARIANT object, null when absent or mistyped."""
-    return F.try_variant_get(value, json_path(name), type_name)
+    """Read a top-level key of a VARIANT object, null when absent or mistyped.
 
-
-def json_path(name: str) -> str:
-    """JSON path of a top-level key; bracket form copes with spaces and accents."""
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+    JSON paths have no escapes, so a key with an apostrophe is put in double
+    quotes, and one with both kinds of quotes is looked up in the object's map.
+    """
+    if "'" in name and '"' in name:
+        return F.try_variant_get(F.try_element_at(as_object(value), F.lit(name)), "$", type_name)
+    quote = '"' if "'" in name else "'"
+    return F.try_variant_get(value, f"$[{quote}{name}{quote}]", type_name)
 
 
 def is_false(value: Column) -> Column:

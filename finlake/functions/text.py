@@ -4,25 +4,15 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Accented letters folded in column names, and the letters they become.
 NAME_FOLD_FROM = "çãõáéíóú"
 NAME_FOLD_TO = "caoaeiou"
 
-# Base letters and combining marks (grave, acute, circumflex, tilde,
-# diaeresis, cedilla) used in Portuguese; each pair that Unicode NFC
-# composes into one letter is listed with that letter.
-_BASE_LETTERS = "aeiouAEIOUcC"
-_COMBINING_MARKS = "\u0300\u0301\u0302\u0303\u0308\u0327"
-PORTUGUESE_COMPOSITIONS = [
-    (base + mark, unicodedata.normalize("NFC", base + mark))
-    for base in _BASE_LETTERS
-    for mark in _COMBINING_MARKS
-    if len(unicodedata.normalize("NFC", base + mark)) == 1
-]
-
 
 def normalize_name(name: Column) -> Column:
     """Bronze column name of a raw key.
@@ -43,13 +33,10 @@ def normalize_name_py(name: str) -> str:
     return out.translate(str.maketrans(NAME_FOLD_FROM, NAME_FOLD_TO))
 
 
-def compose_accents(text: Column) -> Column:
-    """Compose decomposed Portuguese accents, as Unicode NFC does for them."""
-    out = text
-    if_has_marks = text.rlike(r"[\u0300-\u036f]")
-    for pair, composed in PORTUGUESE_COMPOSITIONS:
-        out = F.regexp_replace(out, pair, composed)
-    return F.when(if_has_marks, out).otherwise(text)
+@F.pandas_udf(StringType())
+def unicode_nfc(text: pd.Series) -> pd.Series:
+    """The text in Unicode NFC. Use it on distinct values, of which there are few."""
+    return text.str.normalize("NFC")
 
 
 def blank_to_null(text: Column) -> Column:
@@ -73,12 +60,9 @@ def trimmed_upper(text: Column) -> Column:
 
 
 def canonical_label(text: Column, labels: list[str]) -> Column:
-    """Map text case-insensitively, after trimming and accent composition,
-    to one of ``labels``; null when none matches."""
-    cleaned = F.lower(compose_accents(F.trim(text)))
-    out = F.lit(None).cast("string")
-    expr = None
-    for label in labels:
-        cond = cleaned == F.lit(label.lower())
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(out) if expr is not None else out
+    """Map text, trimmed, without regard to case and with accents composed or
+    not, to one of ``labels``; null when none matches."""
+    cleaned = F.lower(F.trim(text))
+    for letter in sorted({c for label in labels for c in label.lower() if unicodedata.decomposition(c)}):
+        cleaned = F.replace(cleaned, F.lit(unicodedata.normalize("NFD", letter)), F.lit(letter))
+    return F.coalesce(*[F.when(cleaned == F.lit(label.lower()), F.lit(label)) for label in labels])

@@ -49,6 +49,11 @@ def json_amount(value: Column, precision: int = 18, scale: int = 2, allow_br: bo
     return F.when(kind == F.lit("STRING"), parsed).when(is_number, F.try_variant_get(value, "$", dtype)).otherwise(F.lit(None).cast(dtype))
 
 
+def utc_date(time: Column | str) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def br_date(text: Column) -> Column:
     """Date of ``d/M/yyyy`` text (leading zeros optional), else null."""
     return F.try_to_date(text, "d/M/yyyy")

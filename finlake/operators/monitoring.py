@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.json import as_object
 from finlake.functions.text import normalize_name, trimmed_upper
+from finlake.functions.values import utc_date
 from finlake.operators.payloads import data_records, envelope_records, with_payload
 
 ERROR_TEXT_LIMIT = 4000
@@ -34,7 +35,7 @@ def run_log(responses: DataFrame) -> DataFrame:
     of the first failure (error, else body, cut to 4,000 characters)."""
     outcomes = response_outcomes(responses)
     first_failure = F.min_by(
-        F.coalesce(F.col("error"), F.col("body"), F.lit("")),
+        F.substring(F.coalesce(F.col("error"), F.col("body"), F.lit("")), 1, ERROR_TEXT_LIMIT),
         F.when(F.col("failed"), F.struct("fetched_at", "response_id")),
     )
     grouped = outcomes.groupBy("run_id", "endpoint").agg(
@@ -82,7 +83,7 @@ def run_audit(responses: DataFrame, execution_type: str = "normal") -> DataFrame
     )
     return runs.where(F.col("endpoints_processed") > 0).select(
         F.col("run_id").alias("execution_id"),
-        F.to_date("first").alias("execution_date"),
+        utc_date("first").alias("execution_date"),
         F.lit(execution_type).alias("execution_type"),
         "endpoints_processed",
         "endpoints_list",
@@ -97,7 +98,7 @@ def job_health(job_log: DataFrame) -> DataFrame:
     once = job_log.dropDuplicates(["log_id"])
     status = trimmed_upper(F.col("status"))
     status = F.when(status == "ERRO", F.lit("ERROR")).otherwise(status)
-    rows = once.withColumns({"_status": status, "day": F.to_date("started_at")})
+    rows = once.withColumns({"_status": status, "day": utc_date("started_at")})
     steps = rows.groupBy("job_name", "day", "run_id", "table_name").agg(
         F.count_if(F.col("_status") == "STARTED").alias("started"),
         F.count_if(F.col("_status") == "SUCCESS").alias("succeeded"),
@@ -165,7 +166,7 @@ def period_date(parameter_key: Column) -> Column:
 def late_arrivals(responses: DataFrame, max_days: int = 30) -> DataFrame:
     """Responses fetched more than ``max_days`` days after their period."""
     dated = responses.withColumn("period_date", period_date(F.col("parameter_key"))).where(F.col("period_date").isNotNull())
-    late = dated.withColumn("days_late", F.datediff(F.to_date("fetched_at"), F.col("period_date")))
+    late = dated.withColumn("days_late", F.datediff(utc_date("fetched_at"), F.col("period_date")))
     return late.where(F.col("days_late") > max_days).select("response_id", "endpoint", "parameter_key", "period_date", "days_late")
 
 

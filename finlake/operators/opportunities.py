@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.functions.text import canonical_label, compose_accents
+from finlake.functions.text import canonical_label, unicode_nfc
 from finlake.operators.graph import connected_components
 from finlake.operators.payloads import latest_per_key
 from finlake.operators.stats import exact_median
@@ -47,10 +47,11 @@ def lead_current_phase(phases: DataFrame) -> DataFrame:
     """Per lead, the phase that started last (ties to the larger phase id):
     canonical name (or the cleaned label), start, open flag and owner."""
     latest = latest_per_key(phases, ["idLead"], ["dataInicio", "idFaseOportunidade"], ["situacao", "dataInicio", "dataFinal", "idUsuario"])
-    cleaned = compose_accents(F.trim(F.col("situacao")))
-    return latest.select(
+    labels = phases.select(F.col("situacao").alias("label")).where("label is not null").distinct()
+    names = labels.select("label", F.coalesce(phase_name(F.col("label")), F.trim(unicode_nfc("label"))).alias("phase"))
+    return latest.join(names, latest["situacao"] == names["label"], "left").select(
         "idLead",
-        F.coalesce(phase_name(F.col("situacao")), cleaned).alias("phase"),
+        "phase",
         F.col("dataInicio").alias("since"),
         F.col("dataFinal").isNull().alias("open"),
         "idUsuario",

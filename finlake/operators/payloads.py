@@ -25,6 +25,8 @@ from finlake.functions.json import (
 
 # Columns of a landed response that travel with each record.
 RESPONSE_KEYS = ["response_id", "run_id", "endpoint", "parameter_key", "fetched_at"]
+# Bytes from which a body may exceed what one VARIANT holds.
+LARGE_BODY = 16_000_000
 
 
 def with_payload(responses: DataFrame) -> DataFrame:
@@ -34,8 +36,16 @@ def with_payload(responses: DataFrame) -> DataFrame:
     ``is_object`` (the body is a JSON object), ``refused`` (a JSON object whose
     ``Success`` is the boolean false) and ``succeeded`` (transport ok, a JSON
     object, and not refused).
+
+    Of a key that an object repeats, the last value counts. A JSON body too
+    large for a VARIANT stops the job with an error that names the response.
     """
-    payload = parse_json(F.col("body"))
+    # Read when the parse is planned, so it holds for this query in any session.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.col("body")
+    is_json = F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+    too_large = F.raise_error(F.concat(F.lit("response "), F.col("response_id").cast("string"), F.lit(": JSON body too large to parse")))
+    payload = F.coalesce(parse_json(body), F.when((F.octet_length(body) > LARGE_BODY) & is_json, too_large))
     parsed = responses.withColumn("payload", payload)
     is_obj = F.col("payload").isNotNull() & is_json_object_text(F.col("body"))
     refused = is_obj & is_false(F.try_variant_get(F.col("payload"), "$['Success']", "variant"))

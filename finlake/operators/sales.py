@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.json import field, scalar_text
@@ -18,11 +18,13 @@ def endpoint_records(responses: DataFrame, endpoint: str) -> DataFrame:
     return envelope_records(responses.where(F.col("endpoint") == F.lit(endpoint)))
 
 
-def latest_records(records: DataFrame, key_fields: dict[str, str]) -> DataFrame:
-    """Latest record per business key, the key parts being trimmed text of
-    record fields. ``key_fields`` maps output column to record key."""
-    keyed = records.withColumns({col: F.trim(field(F.col("record"), key, "string")) for col, key in key_fields.items()})
-    return latest_per_key(keyed, list(key_fields), RECORD_ORDER, ["record", *RECORD_ORDER])
+def latest_records(responses: DataFrame, endpoint: str, keys: dict[str, str], values: dict[str, Column]) -> DataFrame:
+    """Latest record of an endpoint per business key, the key parts being
+    trimmed text of record fields. ``keys`` maps output column to record key,
+    ``values`` to an expression over ``record``; only these are shuffled."""
+    key_parts = [F.trim(field(F.col("record"), key, "string")).alias(column) for column, key in keys.items()]
+    typed = endpoint_records(responses, endpoint).select(*key_parts, *RECORD_ORDER, *[v.alias(c) for c, v in values.items()])
+    return latest_per_key(typed, list(keys), RECORD_ORDER, list(values))
 
 
 def invoices(responses: DataFrame) -> DataFrame:
@@ -30,19 +32,15 @@ def invoices(responses: DataFrame) -> DataFrame:
 
     Output: ``codigo_empresa``, ``numero_fatura``, ``situacao`` (trimmed,
     lower-cased), ``data_ref`` (``DataFatura`` as d/M/yyyy), ``codigo_cliente``
-    (trimmed), ``valor_total`` DECIMAL(18,2) and ``record``.
+    (trimmed) and ``valor_total`` DECIMAL(18,2).
     """
-    latest = latest_records(endpoint_records(responses, "consultar_faturas"), {"codigo_empresa": "CodigoEmpresa", "numero_fatura": "NumeroFatura"})
-    rec = F.col("record")
-    return latest.select(
-        "codigo_empresa",
-        "numero_fatura",
-        trimmed_lower(field(rec, "Situacao", "string")).alias("situacao"),
-        br_date(field(rec, "DataFatura", "string")).alias("data_ref"),
-        F.trim(field(rec, "CodigoCliente", "string")).alias("codigo_cliente"),
-        json_amount(field(rec, "ValorTotal")).alias("valor_total"),
-        "record",
-    )
+    values = {
+        "situacao": trimmed_lower(field(F.col("record"), "Situacao", "string")),
+        "data_ref": br_date(field(F.col("record"), "DataFatura", "string")),
+        "codigo_cliente": F.trim(field(F.col("record"), "CodigoCliente", "string")),
+        "valor_total": json_amount(field(F.col("record"), "ValorTotal")),
+    }
+    return latest_records(responses, "consultar_faturas", {"codigo_empresa": "CodigoEmpresa", "numero_fatura": "NumeroFatura"}, values)
 
 
 def billable_invoices(responses: DataFrame) -> DataFrame:
@@ -67,63 +65,60 @@ def gold_sales_kpi(responses: DataFrame) -> DataFrame:
 def customer_states(responses: DataFrame) -> DataFrame:
     """State (UF, trimmed, upper-cased) of each customer code, from the
     latest customer record."""
-    latest = latest_records(endpoint_records(responses, "obter_clientes"), {"codigo": "Codigo"})
-    return latest.select("codigo", trimmed_upper(field(F.col("record"), "UF", "string")).alias("uf"))
+    return latest_records(responses, "obter_clientes", {"codigo": "Codigo"}, {"uf": trimmed_upper(field(F.col("record"), "UF", "string"))})
 
 
 def gold_totals_by_region(responses: DataFrame, state_region: DataFrame) -> DataFrame:
     """Revenue and invoice count per customer region; unknown customers,
-    states or regions fall into the null region."""
-    inv = billable_invoices(responses)
-    states = customer_states(responses)
-    regions = state_region.select("uf", "regiao")
-    joined = (
-        inv.join(states, inv["codigo_cliente"] == states["codigo"], "left")
-        .join(F.broadcast(regions), "uf", "left")
+    states or regions fall into the null region.
+
+    Invoices are summed per customer first, so a customer with very many of
+    them is one row in the joins.
+    """
+    per_customer = billable_invoices(responses).groupBy(F.col("codigo_cliente").alias("codigo")).agg(
+        F.sum(F.coalesce(F.col("valor_total"), F.lit(0).cast("decimal(18,2)"))).alias("total"), F.count(F.lit(1)).alias("invoices")
     )
+    joined = per_customer.join(customer_states(responses), "codigo", "left").join(state_region.select("uf", "regiao"), "uf", "left")
     return joined.groupBy("regiao").agg(
-        F.sum(F.coalesce(F.col("valor_total"), F.lit(0).cast("decimal(18,2)"))).cast("double").alias("receita_total"),
-        F.count(F.lit(1)).alias("quantidade_vendas"),
+        F.sum("total").cast("double").alias("receita_total"), F.sum("invoices").cast("bigint").alias("quantidade_vendas")
     )
 
 
 def sales_orders(responses: DataFrame) -> DataFrame:
     """Latest version of each sales order (trimmed company and number)."""
-    latest = latest_records(endpoint_records(responses, "pedidos_vendas"), {"codigo_empresa": "CodigoEmpresa", "numero_pedido": "NumeroPedido"})
-    rec = F.col("record")
-    return latest.select(
-        "codigo_empresa",
-        "numero_pedido",
-        trimmed_lower(field(rec, "Status", "string")).alias("status"),
-        br_date(field(rec, "DataEmissao", "string")).alias("data_emissao"),
-        "record",
-    )
+    values = {
+        "status": trimmed_lower(field(F.col("record"), "Status", "string")),
+        "data_emissao": br_date(field(F.col("record"), "DataEmissao", "string")),
+        "itens": field(F.col("record"), "Itens", "array<variant>"),
+    }
+    return latest_records(responses, "pedidos_vendas", {"codigo_empresa": "CodigoEmpresa", "numero_pedido": "NumeroPedido"}, values)
 
 
 def product_descriptions(responses: DataFrame) -> DataFrame:
-    latest = latest_records(endpoint_records(responses, "produto_servico"), {"codigo_produto": "Codigo"})
-    return latest.select("codigo_produto", F.trim(field(F.col("record"), "Descricao", "string")).alias("descricao"))
+    values = {"descricao": F.trim(field(F.col("record"), "Descricao", "string"))}
+    return latest_records(responses, "produto_servico", {"codigo_produto": "Codigo"}, values)
 
 
 def sales_by_product(responses: DataFrame) -> DataFrame:
     """Quantity and exact revenue per product and month from the items of
-    sales orders that are not cancelled and have an issue date."""
+    sales orders that are not cancelled and have an issue date. The decimals
+    are narrow enough for exact products; only the sum is rounded."""
     orders = sales_orders(responses).where(
         F.coalesce(F.col("status") != F.lit("cancelado"), F.lit(True)) & F.col("data_emissao").isNotNull()
     )
     items = orders.select(
         F.date_format("data_emissao", "yyyy-MM").alias("month"),
-        F.explode(F.try_variant_get(F.col("record"), "$['Itens']", "array<variant>")).alias("item"),
+        F.explode("itens").alias("item"),
     )
     lines = items.select(
         "month",
         scalar_text(field(F.col("item"), "CodigoProduto")).alias("codigo_produto"),
-        json_amount(field(F.col("item"), "Quantidade"), 38, 10, allow_br=False).alias("quantidade"),
-        json_amount(field(F.col("item"), "ValorUnitario"), 38, 10, allow_br=False).alias("valor_unitario"),
+        json_amount(field(F.col("item"), "Quantidade"), 16, 4, allow_br=False).alias("quantidade"),
+        json_amount(field(F.col("item"), "ValorUnitario"), 21, 8, allow_br=False).alias("valor_unitario"),
     ).where(F.col("codigo_produto").isNotNull() & F.col("quantidade").isNotNull() & F.col("valor_unitario").isNotNull())
     totals = lines.groupBy("codigo_produto", "month").agg(
         F.sum("quantidade").cast("bigint").alias("quantity"),
-        F.sum((F.col("quantidade") * F.col("valor_unitario")).cast("decimal(38,4)")).cast("decimal(38,4)").alias("revenue"),
+        F.sum(F.col("quantidade") * F.col("valor_unitario")).cast("decimal(38,4)").alias("revenue"),
     )
     return totals.join(product_descriptions(responses), "codigo_produto", "left").select(
         "codigo_produto", "month", "quantity", "revenue", "descricao"

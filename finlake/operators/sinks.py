@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.functions.values import utc_date
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a layer database if it does not exist."""
@@ -61,12 +63,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite).
 
-    Rows are sorted by partition value within each task instead of being
-    shuffled by it, so a partition value holding most rows is still written
-    by many tasks.
+    Rows are gathered by partition value, so each partition gets few files;
+    adaptive execution splits a value that holds most rows over many tasks.
     """
     (
-        df.sortWithinPartitions(*partition_cols)
+        df.hint("rebalance", *partition_cols)
+        .sortWithinPartitions(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -98,7 +100,7 @@ def parquet_snapshot(df: DataFrame, path: str) -> None:
 def archive_raw(responses: DataFrame, path: str) -> None:
     """Append landed responses unchanged, partitioned by ``ingest_date``
     (the UTC date of ``fetched_at``)."""
-    dated = responses.withColumn("ingest_date", F.to_date("fetched_at"))
+    dated = responses.withColumn("ingest_date", utc_date("fetched_at"))
     dated.sortWithinPartitions("ingest_date").write.mode("append").partitionBy("ingest_date").parquet(path)
 
 

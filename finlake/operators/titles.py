@@ -18,7 +18,6 @@ RECEIVABLES = "titulos_receber"
 PAYABLES = "titulos_pagar"
 
 
-
 def _zero() -> Column:
     return F.lit(0).cast("decimal(18,2)")
 
@@ -32,28 +31,23 @@ def silver_titles(responses: DataFrame, endpoint: str = RECEIVABLES) -> DataFram
     ``1.234,56`` text; ``situacao`` is trimmed and lower-cased, blank as null.
     """
     rec = F.col("record")
-    keyed = endpoint_records(responses, endpoint).withColumns(
-        {
-            "codigo_empresa": blank_to_null(field(rec, "CodigoEmpresa", "string")),
-            "numero_titulo": blank_to_null(field(rec, "NumeroTitulo", "string")),
-            "parcela": blank_to_null(field(rec, "Parcela", "string")),
-        }
-    ).where(F.col("codigo_empresa").isNotNull() & F.col("numero_titulo").isNotNull() & F.col("parcela").isNotNull())
-    latest = latest_per_key(keyed, ["codigo_empresa", "numero_titulo", "parcela"], RECORD_ORDER, ["record"])
-    party = "CodigoFornecedor" if endpoint == PAYABLES else "CodigoCliente"
-    party_col = "codigo_fornecedor" if endpoint == PAYABLES else "codigo_cliente"
-    return latest.select(
-        "codigo_empresa",
-        "numero_titulo",
-        "parcela",
-        F.trim(field(rec, party, "string")).alias(party_col),
-        br_date(field(rec, "DataEmissao", "string")).alias("data_emissao"),
-        br_date(field(rec, "DataVencimento", "string")).alias("data_vencimento"),
-        br_date(field(rec, "DataPagamento", "string")).alias("data_pagamento"),
-        json_amount(field(rec, "ValorTitulo")).alias("valor_titulo"),
-        json_amount(field(rec, "ValorPago")).alias("valor_pago"),
-        blank_to_null(F.lower(field(rec, "Situacao", "string"))).alias("situacao"),
+    keys = {"codigo_empresa": "CodigoEmpresa", "numero_titulo": "NumeroTitulo", "parcela": "Parcela"}
+    party, party_col = ("CodigoFornecedor", "codigo_fornecedor") if endpoint == PAYABLES else ("CodigoCliente", "codigo_cliente")
+    values = {
+        party_col: F.trim(field(rec, party, "string")),
+        "data_emissao": br_date(field(rec, "DataEmissao", "string")),
+        "data_vencimento": br_date(field(rec, "DataVencimento", "string")),
+        "data_pagamento": br_date(field(rec, "DataPagamento", "string")),
+        "valor_titulo": json_amount(field(rec, "ValorTitulo")),
+        "valor_pago": json_amount(field(rec, "ValorPago")),
+        "situacao": blank_to_null(F.lower(field(rec, "Situacao", "string"))),
+    }
+    typed = endpoint_records(responses, endpoint).select(
+        *[blank_to_null(field(rec, key, "string")).alias(column) for column, key in keys.items()],
+        *RECORD_ORDER,
+        *[value.alias(column) for column, value in values.items()],
     )
+    return latest_per_key(typed.dropna(subset=list(keys)), list(keys), RECORD_ORDER, list(values))
 
 
 def outstanding(closed: tuple[str, ...]) -> Column:

@@ -8,7 +8,6 @@ arguments with the values the finance team reports on.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from finlake.operators.silver import company_dimension, conform
 from finlake.session import run_folder
 from finlake.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "api_responses")
@@ -40,15 +37,18 @@ def sales_kpi_checks(kpi: DataFrame) -> DataFrame:
 
 def gold_sales_kpi(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Daily revenue and sales count, written as the Gold table
-    ``gld_fin_kpi_vendas`` and checked before it is returned."""
-    kpi = sales.gold_sales_kpi(_responses(spark, base_dir))
-    path = target or os.path.join(run_folder(spark, "gold"), "gld_fin_kpi_vendas")
+    ``gld_fin_kpi_vendas``. The new rows are checked first; if a check fails,
+    the job stops and the table stays as it was."""
+    work = run_folder(spark, "gold")
+    candidate = os.path.join(work, "candidate")
+    sales.gold_sales_kpi(_responses(spark, base_dir)).write.parquet(candidate)
+    kpi = spark.read.parquet(candidate)
+    failed = [f"{row.check_name} ({row.violations} rows)" for row in sales_kpi_checks(kpi).where("violations > 0").collect()]
+    if failed:
+        raise ValueError(f"gld_fin_kpi_vendas not published, failed checks: {', '.join(failed)}")
+    path = target or os.path.join(work, "gld_fin_kpi_vendas")
     kpi.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    for row in sales_kpi_checks(written).collect():
-        if row.violations:
-            log.warning("gld_fin_kpi_vendas check %s failed with %d rows", row.check_name, row.violations)
-    return written
+    return spark.read.parquet(path)
 
 
 def gold_totals_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,5 +140,8 @@ def reference_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_payment_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that each open receivable is paid late."""
-    return models.late_payment_model(titles.silver_titles(_responses(spark, base_dir)))
+    """Probability that each open receivable is paid late. The typed titles
+    are written once; training and scoring read that copy."""
+    path = os.path.join(run_folder(spark, "late_payment"), "titles")
+    titles.silver_titles(_responses(spark, base_dir)).write.parquet(path)
+    return models.late_payment_model(spark.read.parquet(path))

@@ -100,45 +100,32 @@ def failure_alerts(partials: DataFrame, min_failures: int = 3, min_share: float
 # Customer mirror -------------------------------------------------------------
 
 
-def _bucket(codigo, buckets: int):
-    return F.pmod(F.xxhash64(codigo), F.lit(buckets)).cast("int")
+MIRROR_ORDER = ["changed_at", "change_seq"]
+MIRROR_COLUMNS = ["op", "change_seq", *CDC_COLUMNS[1:]]
 
 
-def cdc_mirror_stream(changes: DataFrame, mirror_path: str, checkpoint: str, buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of change events into the mirror.
+def cdc_mirror_stream(changes: DataFrame, mirror_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add each micro-batch of change events to the mirror.
 
-    The mirror keeps, per code, the winning event (largest change time, then
-    sequence), deletes included as tombstones so a late older event cannot
-    bring a code back. It is partitioned by a hash bucket of the code, and
-    each batch rewrites only the buckets it touches.
+    A batch leaves the winning event of each code (largest change time, then
+    sequence) in its own partition, deletes included as tombstones so a late
+    older event cannot bring a code back. Nothing written earlier is touched,
+    so a stop at any point loses nothing; :func:`mirror_rows` reduces the
+    partitions to the current rows.
     """
-    spark = changes.sparkSession
-    order = ["changed_at", "change_seq"]
-    columns = ["op", "change_seq", *CDC_COLUMNS[1:]]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        events = latest_per_key(batch, ["change_seq"], ["changed_at"]).withColumn("op", F.upper(F.trim("op")))
-        latest = latest_per_key(events, ["codigo"], order, columns).withColumn("bucket", _bucket(F.col("codigo"), buckets))
-        touched = [r.bucket for r in latest.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = read_if_exists(spark, mirror_path)
-        merged = latest
-        if current is not None:
-            merged = latest.unionByName(current.where(F.col("bucket").isin(touched)).select(*latest.columns))
-        merged = latest_per_key(merged, ["codigo"], order, [*columns, "bucket"])
-        # The mirror is read above and replaced below, so the merged rows are
-        # checkpointed to the shared folder first.
-        merged = merged.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(mirror_path)
-
-    writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        events = batch.withColumn("op", F.upper(F.trim("op")))
+        _overwrite_batch(latest_per_key(events, ["codigo"], MIRROR_ORDER, MIRROR_COLUMNS), mirror_path, batch_id)
+
+    writer = changes.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def mirror_rows(mirror: DataFrame) -> DataFrame:
     """The current customer rows of a mirror: tombstones left out."""
-    return mirror.where(F.col("op") != F.lit("D")).select(*CDC_COLUMNS)
+    latest = latest_per_key(mirror, ["codigo"], MIRROR_ORDER, MIRROR_COLUMNS)
+    return latest.where(F.col("op") != F.lit("D")).select(*CDC_COLUMNS)
 
 
 # Incremental load ------------------------------------------------------------
@@ -151,9 +138,10 @@ def incremental_stream(
 
     Per micro-batch: the earliest successful response of each key is
     compared with the one already loaded (the index); winners' records are
-    written first, then the index and one ledger row per loaded key. Each
-    write replaces its batch's own partition, so a replayed batch repeats
-    nothing. A response that arrives late but was fetched earlier than the
+    written first, then the index and one ledger row per key not loaded
+    before. Each write replaces its batch's own partition and is compared with
+    earlier batches only, so a batch replayed after a stop at any point loses
+    and repeats nothing. A response that arrives late but was fetched earlier than the
     loaded one replaces it in :func:`loaded_records`.
     """
     spark = responses.sparkSession
@@ -163,20 +151,22 @@ def incremental_stream(
         ok = with_payload(batch.where(F.col("parameter_key").isNotNull() & F.col("ok")))
         first = ok.groupBy("endpoint", "parameter_key").agg(F.min(F.when(F.col("succeeded"), order)).alias("_first")).where(F.col("_first").isNotNull())
         index = read_if_exists(spark, index_path)
-        if index is not None:
-            known = index.groupBy("endpoint", "parameter_key").agg(F.min(F.struct("fetched_at", "response_id")).alias("_known"))
+        if index is None:
+            first = first.withColumn("is_new", F.lit(True))
+        else:
+            known = index.where(F.col("batch_id") < batch_id).groupBy("endpoint", "parameter_key").agg(F.min(F.struct("fetched_at", "response_id")).alias("_known"))
             first = first.join(known, ["endpoint", "parameter_key"], "left").where(
                 F.col("_known").isNull() | (F.col("_first") < F.col("_known"))
-            ).drop("_known")
-        winners = first.select("endpoint", "parameter_key", F.col("_first.fetched_at").alias("fetched_at"), F.col("_first.response_id").alias("response_id"))
+            ).withColumn("is_new", F.col("_known").isNull())
+        winners = first.select("endpoint", "parameter_key", "is_new", F.col("_first.fetched_at").alias("fetched_at"), F.col("_first.response_id").alias("response_id"))
         winners = winners.checkpoint()
         records = ok.join(winners.select("response_id"), "response_id").select(
             "endpoint", "parameter_key", "response_id", F.posexplode(data_records(F.col("payload"))).alias("position", "record")
         )
         _overwrite_batch(record_json(records), data_path, batch_id)
-        _overwrite_batch(winners, index_path, batch_id)
+        _overwrite_batch(winners.drop("is_new"), index_path, batch_id)
         ts = F.lit(run_ts).cast("timestamp")
-        entries = winners.select("endpoint", "parameter_key", F.col("parameter_key").alias("last_value"), ts.alias("last_success"), ts.alias("created_at"))
+        entries = winners.where("is_new").select("endpoint", "parameter_key", F.col("parameter_key").alias("last_value"), ts.alias("last_success"), ts.alias("created_at"))
         _overwrite_batch(entries, ledger_path, batch_id)
 
     writer = responses.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
