@@ -2,38 +2,24 @@
 after their due date, and score the open ones.
 
 Features come only from values known when a title is issued: company,
-customer, amount, issue and due dates. The customer enters twice: as its
-smoothed late rate among training titles (computed out of fold for the
-training rows themselves, so a title's own label never leaks into its
-features) and through the trailing digit of its code, a categorical feature
-that carries over to customers with few or no settled titles.
-Training and scoring run on Spark MLlib, distributed like any other job.
+customer, amount, issue and due dates. Codes and size classes are hashed into
+one sparse vector, so neither their number nor new ones need a lookup table,
+and a logistic regression weighs them. Training and scoring run on Spark
+MLlib, distributed like any other job.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["codigo_empresa", "numero_titulo", "parcela"]
-NUMERIC_FEATURES = ["customer_rate", "customer_titles", "log_amount", "term_days", "due_month", "due_weekday", "due_day", "installment"]
-# Weight, in titles, of the overall late rate when smoothing a customer's rate.
-SMOOTHING = 5.0
-# Folds of the out-of-fold customer encoding of training rows.
-FOLDS = 5
-
-
-@dataclass
-class LatePaymentModel:
-    pipeline: PipelineModel
-    customer_stats: DataFrame
-    prior: float
+FEATURES = ["company", "customer", "amount_class", "term_months"]
+HASH_BUCKETS = 1 << 16
 
 
 def settled_examples(titles: DataFrame) -> DataFrame:
@@ -48,70 +34,29 @@ def open_titles(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("situacao").isin("aberto", "parcial"))
 
 
-def _base_features(df: DataFrame) -> DataFrame:
+def _with_features(titles: DataFrame) -> DataFrame:
     amount = F.coalesce(F.col("valor_titulo"), F.lit(0)).cast("double")
-    return df.withColumns(
+    return titles.withColumns(
         {
-            "log_amount": F.log1p(F.greatest(amount, F.lit(0.0))),
-            "term_days": F.coalesce(F.datediff("data_vencimento", "data_emissao"), F.lit(0)).cast("double"),
-            "due_month": F.coalesce(F.month("data_vencimento"), F.lit(0)).cast("double"),
-            "due_weekday": F.coalesce(F.dayofweek("data_vencimento"), F.lit(0)).cast("double"),
-            "due_day": F.coalesce(F.dayofmonth("data_vencimento"), F.lit(0)).cast("double"),
-            "installment": F.coalesce(F.substring_index("parcela", "/", 1).try_cast("double"), F.lit(0.0)),
-            "company": F.coalesce(F.col("codigo_empresa"), F.lit("")),
-            "customer_suffix": F.coalesce(F.substring(F.trim(F.col("codigo_cliente")), -1, 1), F.lit("")),
+            "company": F.coalesce("codigo_empresa", F.lit("")),
+            "customer": F.coalesce("codigo_cliente", F.lit("")),
+            # Two classes for each factor of e.
+            "amount_class": F.floor(2 * F.log1p(F.greatest(amount, F.lit(0.0)))).cast("string"),
+            "term_months": F.coalesce(F.datediff("data_vencimento", "data_emissao"), F.lit(0)) / 30.0,
         }
     )
 
 
-def _customer_stats(examples: DataFrame) -> DataFrame:
-    return examples.groupBy("codigo_cliente").agg(F.sum("late").alias("_late"), F.count(F.lit(1)).alias("_n"))
-
-
-def _fold(df: DataFrame) -> DataFrame:
-    return df.withColumn("_fold", F.pmod(F.xxhash64(*KEY), F.lit(FOLDS)).cast("int"))
-
-
-def _with_customer_rate(df: DataFrame, stats: DataFrame, prior: float, out_of_fold: bool) -> DataFrame:
-    """Smoothed customer late rate. For training rows (``out_of_fold``) the
-    rate counts only titles of the other folds, so no row sees its own label."""
-    if out_of_fold:
-        folded = _fold(df)
-        per_fold = folded.groupBy("codigo_cliente", "_fold").agg(F.sum("late").alias("_fl"), F.count(F.lit(1)).alias("_fn"))
-        joined = folded.join(stats, "codigo_cliente", "left").join(per_fold, ["codigo_cliente", "_fold"], "left")
-        late = F.coalesce(F.col("_late"), F.lit(0.0)) - F.coalesce(F.col("_fl"), F.lit(0.0))
-        n = (F.coalesce(F.col("_n"), F.lit(0)) - F.coalesce(F.col("_fn"), F.lit(0))).cast("double")
-    else:
-        joined = df.join(stats, "codigo_cliente", "left")
-        late = F.coalesce(F.col("_late"), F.lit(0.0))
-        n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
-    rate = (late + F.lit(prior * SMOOTHING)) / (n + F.lit(SMOOTHING))
-    out = joined.withColumns({"customer_rate": rate, "customer_titles": n})
-    return out.drop("_late", "_n", "_fl", "_fn", "_fold")
-
-
-def fit_late_payment(titles: DataFrame, seed: int = 7) -> LatePaymentModel:
+def fit_late_payment(titles: DataFrame) -> PipelineModel:
     """Train on the settled titles of ``titles``."""
-    examples = settled_examples(titles)
-    prior = examples.agg(F.avg("late")).first()[0] or 0.5
-    stats = _customer_stats(examples)
-    train = _with_customer_rate(_base_features(examples), stats, prior, out_of_fold=True)
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCols=["company", "customer_suffix"], outputCols=["company_index", "suffix_index"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["company_index", "suffix_index"], outputCols=["company_vector", "suffix_vector"], handleInvalid="keep"),
-            VectorAssembler(inputCols=[*NUMERIC_FEATURES, "company_vector", "suffix_vector"], outputCol="features", handleInvalid="keep"),
-            GBTClassifier(labelCol="late", featuresCol="features", maxIter=40, maxDepth=3, stepSize=0.1, seed=seed),
-        ]
-    )
-    return LatePaymentModel(pipeline.fit(train), stats, prior)
+    hashed = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_BUCKETS)
+    regression = LogisticRegression(labelCol="late", regParam=0.0003, standardization=False, maxIter=50)
+    return Pipeline(stages=[hashed, regression]).fit(_with_features(settled_examples(titles)))
 
 
-def score_late_payment(model: LatePaymentModel, titles: DataFrame) -> DataFrame:
+def score_late_payment(model: PipelineModel, titles: DataFrame) -> DataFrame:
     """``p_late`` in [0, 1] for each title of ``titles``."""
-    features = _with_customer_rate(_base_features(titles), model.customer_stats, model.prior, out_of_fold=False)
-    scored = model.pipeline.transform(features)
-    return scored.select(*KEY, vector_to_array("probability")[1].alias("p_late"))
+    return model.transform(_with_features(titles)).select(*KEY, vector_to_array("probability")[1].alias("p_late"))
 
 
 def late_payment_model(titles: DataFrame) -> DataFrame:
@@ -120,5 +65,4 @@ def late_payment_model(titles: DataFrame) -> DataFrame:
     title gets the neutral score 0.5."""
     if settled_examples(titles).isEmpty():
         return open_titles(titles).select(*KEY, F.lit(0.5).alias("p_late"))
-    model = fit_late_payment(titles)
-    return score_late_payment(model, open_titles(titles))
+    return score_late_payment(fit_late_payment(titles), open_titles(titles))
