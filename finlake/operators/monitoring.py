@@ -4,12 +4,14 @@ failures, freshness, late arrivals, quarantine and schema drift."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.functions.json import as_object
-from finlake.functions.text import normalize_name, trimmed_upper
+from finlake.functions.json import as_object, field, value_text
+from finlake.functions.text import blank_to_null, normalize_name, trimmed_upper
 from finlake.functions.values import utc_date
 from finlake.operators.payloads import data_records, envelope_records, with_payload
 
@@ -20,6 +22,11 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     """Each response with ``failed`` (transport failure, body not a JSON
     object, or refused) and ``records`` (the number of records its envelope
     holds under the ``Data`` rule, 0 for failures)."""
+    return parsed_outcomes(responses).drop("payload")
+
+
+def parsed_outcomes(responses: DataFrame) -> DataFrame:
+    """The same with the parsed ``payload``."""
     parsed = with_payload(responses)
     count = F.coalesce(F.size(data_records(F.col("payload"))), F.lit(0))
     return parsed.withColumns(
@@ -27,13 +34,17 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
             "failed": ~F.col("succeeded"),
             "records": F.when(F.col("succeeded"), F.greatest(count, F.lit(0))).otherwise(F.lit(0)),
         }
-    ).drop("payload")
+    )
 
 
 def run_log(responses: DataFrame) -> DataFrame:
+    """One log row per run and endpoint of the responses."""
+    return summarize_runs(response_outcomes(responses))
+
+
+def summarize_runs(outcomes: DataFrame) -> DataFrame:
     """One log row per run and endpoint: status, records loaded and the text
     of the first failure (error, else body, cut to 4,000 characters)."""
-    outcomes = response_outcomes(responses)
     first_failure = F.min_by(
         F.substring(F.coalesce(F.col("error"), F.col("body"), F.lit("")), 1, ERROR_TEXT_LIMIT),
         F.when(F.col("failed"), F.struct("fetched_at", "response_id")),
@@ -92,22 +103,25 @@ def run_audit(responses: DataFrame, execution_type: str = "normal") -> DataFrame
     )
 
 
-def job_health(job_log: DataFrame) -> DataFrame:
-    """Runs, step outcomes, unfinished steps, rows and last success per job
-    and UTC day of ``started_at``; rewritten log rows count once."""
+def step_outcomes(job_log: DataFrame, keys: list[str]) -> DataFrame:
+    """Step outcomes, rows and last success per ``keys`` and UTC ``day`` of
+    ``started_at``; rewritten log rows count once."""
     once = job_log.dropDuplicates(["log_id"])
     status = trimmed_upper(F.col("status"))
     status = F.when(status == "ERRO", F.lit("ERROR")).otherwise(status)
     rows = once.withColumns({"_status": status, "day": utc_date("started_at")})
-    steps = rows.groupBy("job_name", "day", "run_id", "table_name").agg(
+    return rows.groupBy(*keys, "day").agg(
         F.count_if(F.col("_status") == "STARTED").alias("started"),
         F.count_if(F.col("_status") == "SUCCESS").alias("succeeded"),
         F.count_if(F.col("_status") == "ERROR").alias("failed"),
         F.sum(F.when(F.col("_status") == "SUCCESS", F.coalesce("rows_processed", F.lit(0)))).alias("rows_processed"),
         F.max(F.when(F.col("_status") == "SUCCESS", F.col("finished_at"))).alias("last_success"),
     )
-    unfinished = (F.col("started") > 0) & (F.col("succeeded") + F.col("failed") == 0)
-    return steps.groupBy("job_name", "day").agg(
+
+
+def daily_health(steps: DataFrame, subject: str, unfinished: Column) -> DataFrame:
+    """Totals of step outcomes per ``subject`` and day."""
+    return steps.groupBy(subject, "day").agg(
         F.count_distinct("run_id").alias("runs"),
         F.sum("started").cast("bigint").alias("started"),
         F.sum("succeeded").cast("bigint").alias("succeeded"),
@@ -118,6 +132,22 @@ def job_health(job_log: DataFrame) -> DataFrame:
     )
 
 
+def job_health(job_log: DataFrame) -> DataFrame:
+    """Runs, step outcomes, unfinished steps, rows and last success per job
+    and day."""
+    steps = step_outcomes(job_log, ["job_name", "run_id", "table_name"])
+    return daily_health(steps, "job_name", (F.col("started") > 0) & (F.col("succeeded") + F.col("failed") == 0))
+
+
+def table_health(job_log: DataFrame) -> DataFrame:
+    """The same per table, over all jobs. A run that started on a table is
+    unfinished when no step of it on that table ended, on any day."""
+    steps = step_outcomes(job_log, ["table_name", "run_id"])
+    # A run has one row per table and day here, so the window stays small.
+    ended = F.sum(F.col("succeeded") + F.col("failed")).over(Window.partitionBy("table_name", "run_id"))
+    return daily_health(steps.withColumn("ended", ended), "table_name", (F.col("started") > 0) & (F.col("ended") == 0))
+
+
 def freshness_check(responses: DataFrame, as_of: dt.datetime, sla_hours: float = 24.0) -> DataFrame:
     """Age in hours of the newest successful load per endpoint at ``as_of``."""
     parsed = with_payload(responses)
@@ -198,6 +228,45 @@ def split_quarantine(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loadable, quarantined
 
 
+# Record keys that identify a business record, per endpoint.
+BUSINESS_KEYS = {
+    "consultar_faturas": ["CodigoEmpresa", "NumeroFatura"],
+    "pedidos_vendas": ["CodigoEmpresa", "NumeroPedido"],
+    "titulos_receber": ["CodigoEmpresa", "NumeroTitulo", "Parcela"],
+    "titulos_pagar": ["CodigoEmpresa", "NumeroTitulo", "Parcela"],
+    "consulta_saldo_contabil": ["CodigoEmpresa", "AnoMes", "CodigoContaContabil"],
+    "obter_clientes": ["Codigo"],
+    "consultar_fornecedor": ["Codigo"],
+}
+
+
+def load_reconciliation(responses: DataFrame, business_keys: dict[str, list[str]] = BUSINESS_KEYS) -> DataFrame:
+    """Landed records against what Silver keeps of them, per endpoint:
+    responses, unusable ones (those that quarantine takes), records, records
+    without a whole key, distinct keys kept, and records superseded by another
+    version of their key."""
+    classified = classify_for_quarantine(responses.where(F.col("endpoint").isin(*business_keys)))
+    # Every response gives at least one row; its first row counts it.
+    loadable = F.when(F.col("reason").isNull(), data_records(F.col("payload")))
+    rows = classified.select("endpoint", F.col("reason").isNotNull().alias("unusable"), F.posexplode_outer(loadable).alias("position", "record"))
+    key = F.lit(None).cast("array<string>")
+    for endpoint, names in business_keys.items():
+        parts = [blank_to_null(value_text(field(F.col("record"), name))) for name in names]
+        whole = F.when(reduce(and_, [part.isNotNull() for part in parts]), F.array(*parts))
+        key = F.when(F.col("endpoint") == endpoint, whole).otherwise(key)
+    first = F.coalesce("position", F.lit(0)) == 0
+    per_key = rows.select("endpoint", "position", "unusable", first.alias("first"), key.alias("key")).groupBy("endpoint", "key").agg(
+        F.count_if("first").alias("responses"), F.count_if("unusable").alias("unusable"), F.count("position").alias("records")
+    )
+    keyed = F.col("key").isNotNull()
+    totals = per_key.groupBy("endpoint").agg(
+        *[F.sum(c).alias(c) for c in ("responses", "unusable", "records")],
+        F.coalesce(F.sum(F.when(~keyed, F.col("records"))), F.lit(0)).alias("keyless"),
+        F.count_if(keyed).alias("kept"),
+    )
+    return totals.withColumn("superseded", F.col("records") - F.col("keyless") - F.col("kept"))
+
+
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """Per endpoint and Bronze column: first and last fetch of a record
     holding the key (a JSON null counts), records holding it and the

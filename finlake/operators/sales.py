@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.json import field, scalar_text
-from finlake.functions.text import trimmed_lower, trimmed_upper
-from finlake.functions.values import br_date, json_amount
+from finlake.functions.text import blank_to_null, trimmed_lower, trimmed_upper
+from finlake.functions.values import br_date, json_amount, utc_date
 from finlake.operators.payloads import envelope_records, latest_per_key
 
 RECORD_ORDER = ["fetched_at", "response_id", "position"]
@@ -31,11 +31,11 @@ def invoices(responses: DataFrame) -> DataFrame:
     """Latest version of each invoice (trimmed company and number).
 
     Output: ``codigo_empresa``, ``numero_fatura``, ``situacao`` (trimmed,
-    lower-cased), ``data_ref`` (``DataFatura`` as d/M/yyyy), ``codigo_cliente``
+    lower-cased, blank as null), ``data_ref`` (``DataFatura`` as d/M/yyyy), ``codigo_cliente``
     (trimmed) and ``valor_total`` DECIMAL(18,2).
     """
     values = {
-        "situacao": trimmed_lower(field(F.col("record"), "Situacao", "string")),
+        "situacao": blank_to_null(F.lower(field(F.col("record"), "Situacao", "string"))),
         "data_ref": br_date(field(F.col("record"), "DataFatura", "string")),
         "codigo_cliente": F.trim(field(F.col("record"), "CodigoCliente", "string")),
         "valor_total": json_amount(field(F.col("record"), "ValorTotal")),
@@ -43,6 +43,48 @@ def invoices(responses: DataFrame) -> DataFrame:
     return latest_records(responses, "consultar_faturas", {"codigo_empresa": "CodigoEmpresa", "numero_fatura": "NumeroFatura"}, values)
 
 
+def silver_invoices(responses: DataFrame, cdc: DataFrame) -> DataFrame:
+    """Invoices with their customer's name, city and state as they stood on the
+    invoice date. Cancelled invoices stay; those without a company or number
+    are left out. An invoice without a date or a known customer has no such
+    attributes."""
+    keyed = invoices(responses).where("codigo_empresa <> '' and numero_fatura <> ''").withColumnRenamed("data_ref", "data_fatura")
+    days = keyed.select(F.col("codigo_cliente").alias("codigo"), F.col("data_fatura").alias("day"))
+    state = customers_on_days(days, cdc).select(
+        F.col("codigo").alias("codigo_cliente"),
+        F.col("day").alias("data_fatura"),
+        F.col("nome").alias("nome_cliente"),
+        F.col("cidade").alias("cidade_cliente"),
+        F.col("uf").alias("uf_cliente"),
+    )
+    columns = ["codigo_empresa", "numero_fatura", "data_fatura", "codigo_cliente", "valor_total", "situacao"]
+    return keyed.join(state, ["codigo_cliente", "data_fatura"], "left").select(*columns, "nome_cliente", "cidade_cliente", "uf_cliente")
+
+
+def customers_on_days(days: DataFrame, cdc: DataFrame) -> DataFrame:
+    """Name, city and state of customers at the end of given UTC days.
+
+    ``days`` holds ``codigo`` and ``day``; repeats count once. The change feed
+    is first cut to the last event per customer and day, so however long a
+    customer's history is, the window orders at most two rows a day.
+    """
+    events = cdc.where("codigo is not null").select(
+        F.trim("codigo").alias("codigo"), utc_date("changed_at").alias("day"), "changed_at", "change_seq",
+        trimmed_upper(F.col("op")).alias("op"), "nome", "cidade", "uf",
+    )
+    last_of_day = latest_per_key(events, ["codigo", "day"], ["changed_at", "change_seq"], ["op", "nome", "cidade", "uf"])
+    known = last_of_day.select("codigo", "day", F.struct("op", "nome", "cidade", "uf").alias("state"), F.lit(False).alias("asked"))
+    asked = days.dropna().distinct().select("codigo", "day", F.lit(None).cast(known.schema["state"].dataType).alias("state"), F.lit(True).alias("asked"))
+    # Rows of the same day are peers in this window's frame, so a day sees its own event.
+    until_day = Window.partitionBy("codigo").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = known.unionByName(asked).withColumn("state", F.last("state", ignorenulls=True).over(until_day)).where("asked")
+    present = F.when(F.coalesce(F.col("state.op"), F.lit("")) != "D", F.col("state"))
+    return filled.select(
+        "codigo", "day", blank_to_null(present["nome"]).alias("nome"), blank_to_null(present["cidade"]).alias("cidade"),
+        blank_to_null(F.upper(present["uf"])).alias("uf"),
+    )
+
+
 def billable_invoices(responses: DataFrame) -> DataFrame:
     """Invoices that are not cancelled."""
     inv = invoices(responses)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.operators import accounting, customers, models, sales, titles
+from finlake.operators import accounting, customers, models, sales, statements, titles
 from finlake.operators.silver import company_dimension, conform
 from finlake.session import run_folder
 from finlake.sources.tables import read_table
@@ -87,6 +87,19 @@ def customer_days_to_pay(spark: SparkSession, base_dir: str) -> DataFrame:
     return titles.customer_days_to_pay(titles.silver_titles(_responses(spark, base_dir)))
 
 
+def customer_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charges and payments of every customer with the running balance. The
+    entries are written once; balances before each day and the rows themselves
+    read that copy."""
+    path = os.path.join(run_folder(spark, "statement"), "entries")
+    statements.statement_entries(titles.silver_titles(_responses(spark, base_dir))).write.parquet(path)
+    return statements.customer_statement(spark.read.parquet(path))
+
+
+def order_to_cash(spark: SparkSession, base_dir: str) -> DataFrame:
+    return statements.order_to_cash(_responses(spark, base_dir))
+
+
 def supplier_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     responses = _responses(spark, base_dir)
     return titles.supplier_spend(titles.silver_titles(responses, titles.PAYABLES), titles.supplier_names(responses))
@@ -138,7 +151,6 @@ def reference_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform(receivables, dimension)
 
 
-
 def late_payment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each open receivable is paid late. The typed titles
     are written once; training and scoring read that copy."""

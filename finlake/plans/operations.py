@@ -129,6 +129,14 @@ def job_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.job_health(read_table(spark, base_dir, "job_log"))
 
 
+def pipeline_health_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.table_health(read_table(spark, base_dir, "job_log"))
+
+
+def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.load_reconciliation(_responses(spark, base_dir))
+
+
 def freshness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=UTC), sla_hours: float = 24.0) -> DataFrame:
     return monitoring.freshness_check(_responses(spark, base_dir), as_of, sla_hours)
 

@@ -1122,3 +1122,158 @@ def stream_failure_alerts(base):
         per[(r["endpoint"], h)][0] += 1
         per[(r["endpoint"], h)][1] += _failed(r)
     return ["endpoint", "window_start", "responses", "failures", "alert"], [(*k, n, f, f >= 3 and f >= n / 2) for k, (n, f) in per.items()]
+
+
+@expected("pipeline_health_by_table")
+def pipeline_health_by_table(base):
+    once = {r["log_id"]: r for r in R.load(base, "job_log")}
+    for r in once.values():
+        status = (r["status"] or "").strip(" ").upper()
+        r["_st"] = "ERROR" if status == "ERRO" else status
+    ended = {(r["table_name"], r["run_id"]) for r in once.values() if r["_st"] in ("SUCCESS", "ERROR")}
+    rows = []
+    for (table, day), rs in R.group(once.values(), lambda r: (r["table_name"], r["started_at"].date())).items():
+        started = [r for r in rs if r["_st"] == "STARTED"]
+        succeeded = [r for r in rs if r["_st"] == "SUCCESS"]
+        unfinished = {r["run_id"] for r in started if (table, r["run_id"]) not in ended}
+        last = max((r["finished_at"] for r in succeeded if r["finished_at"] is not None), default=None)
+        rows.append((table, day, len({r["run_id"] for r in rs}), len(started), len(succeeded), sum(r["_st"] == "ERROR" for r in rs),
+                     len(unfinished), sum(r["rows_processed"] or 0 for r in succeeded), last))
+    return ["table_name", "day", "runs", "started", "succeeded", "failed", "unfinished", "rows_processed", "last_success"], rows
+
+
+RECORD_KEYS = {
+    "consultar_faturas": ["CodigoEmpresa", "NumeroFatura"],
+    "pedidos_vendas": ["CodigoEmpresa", "NumeroPedido"],
+    "titulos_receber": ["CodigoEmpresa", "NumeroTitulo", "Parcela"],
+    "titulos_pagar": ["CodigoEmpresa", "NumeroTitulo", "Parcela"],
+    "consulta_saldo_contabil": ["CodigoEmpresa", "AnoMes", "CodigoContaContabil"],
+    "obter_clientes": ["Codigo"],
+    "consultar_fornecedor": ["Codigo"],
+}
+
+
+def _record_key(endpoint, record):
+    parts = [R.strip(R.render(record.get(k))) if isinstance(record, dict) else None for k in RECORD_KEYS[endpoint]]
+    return tuple(parts) if all(parts) else None
+
+
+@expected("load_reconciliation")
+def load_reconciliation(base):
+    unusable = {row[0] for row in quarantine_bad_responses(base)[1]}
+    rows = []
+    for endpoint, rs in R.group(responses(base), lambda r: r["endpoint"]).items():
+        if endpoint not in RECORD_KEYS:
+            continue
+        good = [r for r in rs if r["response_id"] not in unusable]
+        found = [_record_key(endpoint, rec) for r in good for rec in R.data_records(R.parse(r["body"])[1])]
+        keyed = [k for k in found if k]
+        kept = len(set(keyed))
+        rows.append((endpoint, len(rs), len(rs) - len(good), len(found), len(found) - len(keyed), kept, len(keyed) - kept))
+    return ["endpoint", "responses", "unusable", "records", "keyless", "kept", "superseded"], rows
+
+
+@expected("customer_statement")
+def customer_statement(base):
+    entries = []
+    for t in R.silver_titles(responses(base)):
+        if t["situacao"] == "cancelado":
+            continue
+        key = (t["codigo_empresa"], t["numero_titulo"], t["parcela"])
+        paid = None if t["valor_pago"] is None else -t["valor_pago"]
+        for kind, day, value in (("charge", t["data_emissao"], t["valor_titulo"]), ("payment", t["data_pagamento"], paid)):
+            if day is not None and value:
+                entries.append((t["party"], day, kind, key, value))
+    rows = []
+    for customer, own in R.group(entries, lambda e: e[0]).items():
+        balance = D0
+        for _, day, kind, key, value in sorted(own, key=lambda e: e[1:4]):
+            balance += value
+            rows.append((customer, *key, kind, day, value, balance))
+    return ["codigo_cliente", "codigo_empresa", "numero_titulo", "parcela", "entry_type", "entry_date", "amount", "balance"], rows
+
+
+@expected("order_to_cash")
+def order_to_cash(base):
+    sums = defaultdict(lambda: [D0] * 4)
+    sources = {
+        "pedidos_vendas": ("Status", [(0, "DataEmissao", "ValorPedido")]),
+        "consultar_faturas": ("Situacao", [(1, "DataFatura", "ValorTotal")]),
+        "titulos_receber": ("Situacao", [(2, "DataEmissao", "ValorTitulo"), (3, "DataPagamento", "ValorPago")]),
+    }
+    for endpoint, (status, measures) in sources.items():
+        keyed = [(_record_key(endpoint, x[2]), x) for x in R.records(responses(base), endpoint)]
+        latest = R.latest_by([k for k in keyed if k[0]], lambda k: k[0], lambda k: R.rec_order(k[1]))
+        for key, (_, (_, _, rec)) in latest.items():
+            if (R.strip(R.text_of(rec.get(status))) or "").lower() in ("cancelado", "cancelada"):
+                continue
+            for slot, day_key, value_key in measures:
+                day, value = R.br_date(rec.get(day_key)), R.amount(rec.get(value_key))
+                if day is not None and value is not None:
+                    sums[(key[0], day.strftime("%Y-%m"))][slot] += value
+    return ["codigo_empresa", "month", "ordered", "invoiced", "charged", "received"], [(*k, *v) for k, v in sums.items()]
+
+
+@expected("silver_invoices")
+def silver_invoices(base):
+    events = R.group(R.load(base, "customer_cdc"), lambda e: R.strip(e["codigo"]))
+    keyed = [(_record_key("consultar_faturas", x[2]), x) for x in R.records(responses(base), "consultar_faturas")]
+    latest = R.latest_by([k for k in keyed if k[0]], lambda k: k[0], lambda k: R.rec_order(k[1]))
+    rows = []
+    for key, (_, (_, _, rec)) in latest.items():
+        day, customer = R.br_date(rec.get("DataFatura")), R.strip(R.text_of(rec.get("CodigoCliente")))
+        past = [e for e in events.get(customer, []) if day is not None and customer is not None and e["changed_at"].date() <= day]
+        last = max(past, key=lambda e: (e["changed_at"], e["change_seq"]), default=None)
+        known = last is not None and (last["op"] or "").strip(" ").upper() != "D"
+        name, city, state = [(R.strip(last[c]) or None) if known else None for c in ("nome", "cidade", "uf")]
+        status = (R.strip(R.text_of(rec.get("Situacao"))) or "").lower() or None
+        rows.append((*key, day, customer, R.amount(rec.get("ValorTotal")), status, name, city, state.upper() if state else None))
+    return ["codigo_empresa", "numero_fatura", "data_fatura", "codigo_cliente", "valor_total", "situacao",
+            "nome_cliente", "cidade_cliente", "uf_cliente"], rows
+
+
+@expected("master_data_refresh")
+def master_data_refresh(base):
+    newest = {}
+    for r in sorted(responses(base), key=lambda r: (r["fetched_at"], r["response_id"])):
+        if r["endpoint"] in FULL and R.succeeded(r) and R.data_records(R.parse(r["body"])[1]):
+            newest[r["endpoint"]] = r
+    rows = []
+    for endpoint, r in newest.items():
+        for i, rec in enumerate(R.data_records(R.parse(r["body"])[1])):
+            if isinstance(rec, dict):
+                rows += [(endpoint, r["response_id"], i, R.norm_name(k), R.render(v)) for k, v in rec.items()]
+    return ["endpoint", "response_id", "position", "column_name", "value"], rows
+
+
+def _period_end(key):
+    suffix = (key or "").rsplit("_", 1)[-1]
+    try:
+        if re.fullmatch("[0-9]{8}", suffix):
+            return dt.datetime.strptime(suffix, "%Y%m%d").date()
+        if re.fullmatch("[0-9]{6}", suffix) and "_" in key:
+            month = dt.datetime.strptime(suffix + "01", "%Y%m%d").date()
+            return (month + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    except ValueError:
+        pass
+    return None
+
+
+@expected("incremental_bronze_refresh")
+def incremental_bronze_refresh(base):
+    columns = ["numerotitulo", "parcela", "codigoempresa", "codigocliente", "dataemissao", "datavencimento",
+               "datapagamento", "valortitulo", "valorpago", "situacao", "documento"]
+    table = {}
+    for r in sorted(responses(base), key=lambda r: (r["fetched_at"], r["response_id"])):
+        if r["endpoint"] != "titulos_receber" or not R.succeeded(r) or "Data" not in R.parse(r["body"])[1]:
+            continue
+        key, end = r["parameter_key"], _period_end(r["parameter_key"])
+        recent = key == "todos" or (end is not None and end >= r["fetched_at"].date() - dt.timedelta(days=30))
+        if key in table and not recent:
+            continue
+        found = []
+        for i, rec in enumerate(R.data_records(R.parse(r["body"])[1])):
+            values = {R.norm_name(k): R.render(v) for k, v in rec.items()} if isinstance(rec, dict) else {}
+            found.append((key, r["response_id"], i, *[values.get(c) for c in columns], r["fetched_at"], r["endpoint"]))
+        table[key] = found
+    return ["parameter_key", "response_id", "position", *columns, "_extracted_at", "_endpoint"], [row for rows in table.values() for row in rows]
