@@ -625,6 +625,15 @@ def duplicate_leads(base):
     return ["lead_id", "group_id", "group_size"], rows
 
 
+@expected("cast_to_schema")
+def cast_to_schema(base):
+    def month(text):
+        return int(text) if text is not None and re.fullmatch(r" *[0-9]+ *", text) else None
+
+    typed = {"valorFatura": lambda v: R.amount(v, max_int_digits=10, allow_br=False), "mesReferencia": month, "idCliente": Decimal}
+    return EXTRACT_COLS, [tuple(typed.get(c, lambda v: v)(r[c]) for c in EXTRACT_COLS) for r in _extract(base)]
+
+
 @expected("audit_columns")
 def audit_columns(base):
     cols = ["idFaseOportunidade", "idLead", "situacao", "dataInicio", "dataFinal", "situacaoOriginal", "tipoProduto", "idLeadFingerprint", "idUsuario"]
