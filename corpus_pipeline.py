@@ -34,8 +34,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group linked by a similarity of 0.8 or more."""
+    copies = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

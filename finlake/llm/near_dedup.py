@@ -15,9 +15,10 @@ from finlake.operators.graph import connected_components
 from finlake.sources.tables import read_table
 
 WORDS = 5
-# Twelve bands of four: of pairs with a similarity of 0.85, all but about one in
-# 7,000 share a band themselves, and more are joined through other copies.
-BANDS = 12
+# Twenty bands of four: of pairs with a similarity of 0.8, all but about one in
+# 38,000 share a band themselves (one in 2.5 million at 0.85), and more are
+# joined through other copies.
+BANDS = 20
 BAND_ROWS = 4
 # Shingles of one part of a family; larger families are compared part by part.
 PART_SHINGLES = 1_500_000

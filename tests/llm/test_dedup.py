@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from finlake.llm.line_dedup import LineIndex, drop_repeated_lines, line_keys
-from finlake.llm.near_dedup import link_sets, near_duplicates, signature
+from finlake.llm.near_dedup import BAND_ROWS, BANDS, link_sets, near_duplicates, signature
 from finlake.llm.passage_dedup import drop_repeated_passages
 from finlake.llm.runs import SortedRuns
 from tests.llm.corpora import SCHEMA, corpus, documents
@@ -56,6 +57,18 @@ def test_near_duplicates_of_a_large_family_are_found_part_by_part(spark, monkeyp
     assert {r["doc_id"]: r["component_id"] for r in got} == want
 
 
+def test_corpus_keeps_one_of_two_texts_with_a_similarity_above_four_fifths(spark):
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base), " ".join([*base[:50], "one", "two", "three", "four", "five", *base[55:]]), " ".join([*base[:70], *[f"x{i}" for i in range(30)]])]
+    one, other, third = (shingles(t) for t in texts)
+    assert 0.8 <= len(one & other) / len(one | other) < 0.85 and len(one & third) / len(one | third) < 0.8
+    assert sorted(r["doc_id"] for r in drop_near_duplicates(spark, documents(spark, texts), "").collect()) == [0, 2]
+
+
+def test_bands_miss_few_pairs_at_the_lowest_similarity():
+    assert (1 - 0.8**BAND_ROWS) ** BANDS < 1 / 30_000
+
+
 def test_near_duplicates_with_missing_and_repeated_ids(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(None, text), (5, text), (5, text), (3, text), (9, None)]
