@@ -1,5 +1,7 @@
 """Known licence texts and one-line licence statements, by SPDX name."""
 
+from pathlib import Path
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
@@ -67,3 +69,10 @@ LICENCE_TEXTS: dict[str, list[str]] = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
 }
+
+# Long licences lie in files; many copies end before the notes on how to apply them.
+_END = "END OF TERMS AND CONDITIONS"
+for _file in sorted((Path(__file__).parent / "licence_files").glob("*.txt")):
+    _text = _file.read_text(encoding="utf-8")
+    _terms, _end, _ = _text.partition(_END)
+    LICENCE_TEXTS.setdefault(_file.stem, []).extend([_text, _terms + _end, _terms] if _end else [_text])

@@ -119,6 +119,14 @@ def test_licences_are_found_in_other_spelling_and_dress(spark):
     assert all(got[i]["licence"] is None and got[i]["notices"] == [] for i in range(5, len(texts)))
 
 
+def test_full_texts_of_long_licences_are_known(spark):
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "CC0-1.0"]
+    texts = [max(LICENCE_TEXTS[name], key=len) for name in names]
+    assert min(len(t) for t in texts) > 5000
+    got = {r["doc_id"]: r["licence"] for r in scan_licences(documents(spark, texts), licence_digests(spark)).collect()}
+    assert [got[i] for i in range(len(names))] == names
+
+
 def test_fingerprints_select_rightmost_minima_of_all_windows(spark):
     texts = corpus()[:40]
     rows = documents(spark, texts).select("doc_id", "text", fingerprint(F.col("text")).alias("f"))
