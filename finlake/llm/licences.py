@@ -29,16 +29,42 @@ EQUIVALENT_SPELLINGS = {
 }
 
 
+# What follows a copyright notice in licences and licence statements, so that a
+# notice ends there when no paragraph does.
+AFTER_NOTICES = [
+    "permission is hereby granted",
+    "permission to use copy",
+    "redistribution and use in source",
+    "everyone is permitted to copy",
+    "this (?:program|library) is free software",
+    "(?:this program|gnomovision) comes with",
+    "contributor s",
+    "(?:this work is )?(?:licensed|released) under",
+    "(?:the )?mit license",
+    "isc license",
+    "bsd (?:zero|2|3) clause license",
+    "apache license",
+    "gnu (?:lesser |library )?general public license",
+    "mozilla public license",
+    "creative commons legal code",
+]
+# A notice has the sign or a year, real or to be filled in; other mentions of
+# copyright are part of the licence. ¶ stands for the end of a paragraph.
+_NOTICE = r"(?:copyright © |copyright (?=(?:\d{4}|yyyy|year) )|© (?:copyright )?(?=\d{4} ))"
+_NOTICES = rf"(?<= ){_NOTICE}.{{0,200}}?(?=(?<= )(?:{'|'.join([_NOTICE, *AFTER_NOTICES])})|¶|$)"
+
+
 def canonical_text(text: Column) -> Column:
-    """The text without copyright lines, case, punctuation and line breaks,
+    """The text without copyright notices, case, punctuation and line breaks,
     with one spelling for equivalent ones; empty for null."""
-    text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}©]*(copyright|\(c\)|©|all rights reserved).*$", " ")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    text = F.concat(F.lit(" "), text, F.lit(" "))
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\(c\)", "©")
+    text = F.regexp_replace(text, r"\n(?:[^\p{L}\p{N}©\n]*\n)+", "¶")
+    text = F.regexp_replace(F.regexp_replace(text, r"([©¶])", " $1 "), r"[^\p{L}\p{N}©¶]+", " ")
+    text = F.concat(F.lit(" "), F.trim(text), F.lit(" "))
     for old, new in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(f" {old} "), F.lit(f" {new} "))
-    return F.trim(text)
+    text = F.regexp_replace(F.replace(text, F.lit(" all rights reserved "), F.lit(" ")), _NOTICES, "")
+    return F.trim(F.regexp_replace(F.translate(text, "©¶", "c "), " +", " "))
 
 
 def licence_digests(spark: SparkSession, texts: dict[str, list[str]] = LICENCE_TEXTS) -> DataFrame:

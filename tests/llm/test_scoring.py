@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -127,6 +128,21 @@ def test_full_texts_of_long_licences_are_known(spark):
     assert [got[i] for i in range(len(names))] == names
 
 
+def test_licences_match_however_their_lines_break(spark):
+    names, texts = [], []
+    for name, known in LICENCE_TEXTS.items():
+        for text in known:
+            line = " ".join(text.split())
+            wrapped = "\n\n".join(textwrap.fill(p, 80, break_on_hyphens=False, break_long_words=False) for p in re.split(r"\n\s*\n", text))
+            # The holder is made up for the test.
+            texts += [wrapped, line, textwrap.fill(line, 61, break_on_hyphens=False, break_long_words=False), f"Copyright (c) 2020 A. Made-Up Name {line}", f"Copyright 2020 A. Made-Up Name\n\n{text}"]
+            names += [name] * 5
+    texts += ["Copyright (c) 2020 A. Made-Up Name\n\nPay first.\n\n" + LICENCE_TEXTS["MIT"][0], LICENCE_TEXTS["ISC"][0].replace("copyright notice and this permission notice", "")]
+    got = {r["doc_id"]: r["licence"] for r in scan_licences(documents(spark, texts), licence_digests(spark)).collect()}
+    assert [(i, names[i], texts[i][:80]) for i in range(len(names)) if got[i] != names[i]] == []
+    assert [got[i] for i in range(len(names), len(texts))] == [None, None]
+
+
 def test_fingerprints_select_rightmost_minima_of_all_windows(spark):
     texts = corpus()[:40]
     rows = documents(spark, texts).select("doc_id", "text", fingerprint(F.col("text")).alias("f"))
