@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 # that two texts share puts at least one hash into both fingerprints.
 GRAM = 4
 WINDOW = 8
-# Tokens are words; longer ones count in pieces, so unspaced text has many too.
-TOKEN = r"[^\x20\x09-\x0D]{1,12}"
+# Tokens are words; of runs longer than 12 characters, such as unspaced text,
+# every character is a token, so a passage has the same ones wherever it lies.
+TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,12}+(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 # The low bits of a selected number hold the place, the others the hash.
 _PLACES = (1 << 24) - 1
 

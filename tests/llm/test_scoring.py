@@ -169,6 +169,15 @@ def test_shared_runs_are_always_in_both_fingerprints(spark):
     assert [r["near"] for r in empty.collect()] == [1.0, 0.0]
 
 
+def test_shared_unspaced_passages_match_at_any_offset(spark):
+    rng = random.Random(5)
+    # Made-up runs of Chinese characters.
+    run = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in (40, 40, 40)]
+    pairs = [(run[0][:i] + run[1], run[2][:5] + run[1] + run[0][:i]) for i in range(13)]
+    near = spark.createDataFrame(pairs, "a string, b string").select(likeness(hashes(fingerprint(F.col("a"))), hashes(fingerprint(F.col("b")))).alias("near"))
+    assert all(r["near"] > 0.2 for r in near.collect())
+
+
 def test_pieces_decode_to_the_text_and_repeat_by_key(spark):
     texts = corpus()
     docs = documents(spark, texts)
