@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from finlake.session import run_folder
 
 # Characters that separate words, as a regular expression of a word.
 WORD = r"[^\x20\x09-\x0D]+"
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def land(df: DataFrame, name: str, compression: str = "snappy", path: str | None = None) -> DataFrame:
@@ -52,3 +54,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_by
             if i == batch.num_rows or at[i + 1] - at[start] > most_bytes or i - start >= most_rows:
                 yield batch.slice(start, i - start)
                 start = i
+
+
+def word_pieces(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in lists of about ``size`` bytes, so that the words of
+    a very long text are never all in memory."""
+    start = 0
+    while start < len(text):
+        end = start + size
+        if end < len(text):
+            blank = _BLANK.search(text, end)
+            end = blank.start() if blank else len(text)
+        yield text[start:end].split()
+        start = end
