@@ -165,6 +165,7 @@ def failure_kind(parsed: DataFrame) -> Column:
     return (
         F.when(~ok & F.col("http_status").isNull(), F.lit("timeout"))
         .when(~ok, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+        .when(F.col("too_large"), F.lit("too_large"))
         .when(F.col("payload").isNull(), F.lit("not_json"))
         .when(F.col("refused"), F.lit("refused"))
     )
@@ -207,6 +208,7 @@ def quarantine_reason(parsed: DataFrame) -> Column:
     return (
         F.when(~ok, F.lit("transport_failed"))
         .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty_body"))
+        .when(F.col("too_large"), F.lit("too_large"))
         .when(F.col("payload").isNull(), F.lit("not_json"))
         .when(F.col("refused"), F.lit("refused"))
         .when(~F.col("is_object") | ~has_data, F.lit("no_envelope"))
@@ -217,15 +219,7 @@ def classify_for_quarantine(responses: DataFrame) -> DataFrame:
     """Every response with its parsed ``payload`` and ``reason`` (null when
     loadable), in one projection."""
     parsed = with_payload(responses)
-    return parsed.withColumn("reason", quarantine_reason(F.col("payload"))).drop("is_object", "refused", "succeeded")
-
-
-def split_quarantine(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split responses into (loadable, quarantined with ``reason``)."""
-    parsed = with_payload(responses).withColumn("reason", quarantine_reason(F.col("payload")))
-    loadable = parsed.where(F.col("reason").isNull()).drop("reason", "payload", "is_object", "refused", "succeeded")
-    quarantined = parsed.where(F.col("reason").isNotNull()).drop("payload", "is_object", "refused", "succeeded")
-    return loadable, quarantined
+    return parsed.withColumn("reason", quarantine_reason(F.col("payload"))).drop("is_object", "refused", "succeeded", "too_large")
 
 
 # Record keys that identify a business record, per endpoint.

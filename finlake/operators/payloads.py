@@ -25,8 +25,11 @@ from finlake.functions.json import (
 
 # Columns of a landed response that travel with each record.
 RESPONSE_KEYS = ["response_id", "run_id", "endpoint", "parameter_key", "fetched_at"]
-# Bytes from which a body may exceed what one VARIANT holds.
+# Bytes that a parsed value (VARIANT) can hold at most, and from which a body may
+# need more than that once parsed.
+MOST_BODY = 128 << 20
 LARGE_BODY = 16_000_000
+TOO_LARGE = "body too large to parse"
 
 
 def with_payload(responses: DataFrame) -> DataFrame:
@@ -34,19 +37,23 @@ def with_payload(responses: DataFrame) -> DataFrame:
 
     Adds ``payload`` (VARIANT, null when the body is null or not JSON),
     ``is_object`` (the body is a JSON object), ``refused`` (a JSON object whose
-    ``Success`` is the boolean false) and ``succeeded`` (transport ok, a JSON
-    object, and not refused).
+    ``Success`` is the boolean false), ``too_large`` (the body cannot be parsed
+    for its size) and ``succeeded`` (transport ok, a JSON object, and not
+    refused). A body too large fails its own response only; its ``error``, where
+    responses have that column, says so.
 
-    Of a key that an object repeats, the last value counts. A JSON body too
-    large for a VARIANT stops the job with an error that names the response.
+    Of a key that an object repeats, the last value counts.
     """
     # Read when the parse is planned, so it holds for this query in any session.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     is_json = F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
-    too_large = F.raise_error(F.concat(F.lit("response "), F.col("response_id").cast("string"), F.lit(": JSON body too large to parse")))
-    payload = F.coalesce(parse_json(body), F.when((F.octet_length(body) > LARGE_BODY) & is_json, too_large))
-    parsed = responses.withColumn("payload", payload)
+    size = F.octet_length(body)
+    parsed = responses.withColumn("payload", F.when(size <= MOST_BODY, parse_json(body)))
+    too_large = (size > MOST_BODY) | ((size > LARGE_BODY) & F.col("payload").isNull() & is_json)
+    parsed = parsed.withColumn("too_large", F.coalesce(too_large, F.lit(False)))
+    if "error" in responses.columns:
+        parsed = parsed.withColumn("error", F.when(F.col("too_large"), F.lit(TOO_LARGE)).otherwise(F.col("error")))
     is_obj = F.col("payload").isNotNull() & is_json_object_text(F.col("body"))
     refused = is_obj & is_false(F.try_variant_get(F.col("payload"), "$['Success']", "variant"))
     return parsed.withColumns(
@@ -58,16 +65,6 @@ def with_payload(responses: DataFrame) -> DataFrame:
     )
 
 
-def successful_responses(responses: DataFrame) -> DataFrame:
-    """Responses whose transport succeeded and whose envelope was not refused.
-
-    For record extraction prefer :func:`envelope_records`, which never
-    filters on a parsed column: a filter on one is pushed below the parse by
-    the optimizer and makes Spark parse every body twice.
-    """
-    return with_payload(responses).where(F.col("succeeded"))
-
-
 def data_records(payload: Column) -> Column:
     """The records of an envelope under the loader's rule for ``Data``.
 
@@ -121,9 +118,10 @@ def fallback_records(payload: Column, body: Column) -> Column:
 
 def fallback_envelope_records(responses: DataFrame, keep: Sequence[str] = RESPONSE_KEYS) -> DataFrame:
     """One row per record of responses with ok true and a body, by the
-    fallback rule; JSON objects whose ``Success`` is false give none."""
+    fallback rule; JSON objects whose ``Success`` is false and bodies too large
+    to parse give none."""
     parsed = with_payload(responses.where(F.col("ok") & F.col("body").isNotNull()))
-    guarded = F.when(~F.col("refused"), fallback_records(F.col("payload"), F.col("body")))
+    guarded = F.when(~F.col("refused") & ~F.col("too_large"), fallback_records(F.col("payload"), F.col("body")))
     return parsed.select(*keep, F.posexplode(guarded).alias("position", "record"))
 
 

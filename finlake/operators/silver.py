@@ -20,11 +20,6 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col("_first")[c].alias(c) for c in columns])
 
 
-def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The latest row per business key under a total ``order``."""
-    return latest_per_key(df, keys, order)
-
-
 def company_dimension(company_bronze: DataFrame, state_region: DataFrame) -> DataFrame:
     """One row per company code: the latest Bronze copy (by extraction, then
     processing time), trimmed name, trimmed upper-case state and its region."""

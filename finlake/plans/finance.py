@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from finlake.operators import accounting, customers, models, sales, statements, titles
 from finlake.operators.silver import company_dimension, conform
+from finlake.operators.sinks import parquet_snapshot
 from finlake.session import run_folder
 from finlake.sources.tables import read_table
 
@@ -47,8 +48,7 @@ def gold_sales_kpi(spark: SparkSession, base_dir: str, target: str | None = None
     if failed:
         raise ValueError(f"gld_fin_kpi_vendas not published, failed checks: {', '.join(failed)}")
     path = target or os.path.join(work, "gld_fin_kpi_vendas")
-    kpi.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return parquet_snapshot(kpi, path)
 
 
 def gold_totals_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,12 +124,11 @@ def silver_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scd1_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Customer mirror merged from full loads and the change feed, written by
-    replacing the mirror folder with the merged result."""
+    """Customer mirror merged from full loads and the change feed, written as the
+    new snapshot of the mirror."""
     merged = customers.scd1_merge(_responses(spark, base_dir), read_table(spark, base_dir, "customer_cdc"))
     path = target or os.path.join(run_folder(spark, "silver"), "slv_fin_clientes_scd1")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return parquet_snapshot(merged, path)
 
 
 def scd2_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,12 +170,6 @@ def quarantine_bad_responses(spark: SparkSession, base_dir: str, work: str | Non
     return spark.read.parquet(quarantine_path).select("response_id", "endpoint", "parameter_key", "reason")
 
 
-def loadable_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of the responses that pass validation."""
-    loadable, _ = monitoring.split_quarantine(_responses(spark, base_dir))
-    return envelope_records(loadable)
-
-
 def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.schema_drift_report(_responses(spark, base_dir))
 
@@ -225,10 +218,3 @@ def raw_archive(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(202
     archive_raw(responses, path)
     archived = spark.read.schema(responses.schema.add("ingest_date", "date")).parquet(path)
     return expired_partitions(archived, as_of)
-
-
-def safe_read(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    try:
-        return read_table(spark, base_dir, name)
-    except AnalysisException:
-        return None

@@ -21,7 +21,7 @@ from finlake.functions.values import utc_date
 from finlake.operators import planning
 from finlake.operators.monitoring import ERROR_TEXT_LIMIT, parsed_outcomes, period_date, response_outcomes, summarize_runs
 from finlake.operators.payloads import data_records, envelope_records
-from finlake.operators.schema import normalized_names
+from finlake.operators.schema import table_names
 from finlake.operators.sinks import ensure_database, read_partitioned, write_partitioned
 from finlake.plans.loads import FULL_LOAD_ENDPOINTS, LONG_COLUMNS, RUN_TS, bronze_long, bronze_table, check_collisions, endpoint_keys, land_records
 from finlake.session import run_folder
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 PERIOD_ENDPOINTS = [planning.INVOICES, planning.SALES_ORDERS, planning.RECEIVABLES, planning.PAYABLES, planning.BALANCES, planning.SUPPLIERS]
 PERIOD = ["endpoint", "parameter_key"]
+PERIOD_TABLE_COLUMNS = ["parameter_key", "response_id", "position", "_extracted_at", "_endpoint"]
 PERIOD_LEDGER_SCHEMA = "endpoint string, parameter_key string, response_id bigint, last_success timestamp, created_at timestamp"
 RUN_LOG_SCHEMA = "execution_id string, endpoint string, status string, rows bigint, error_message string"
 RECEIVABLE_COLUMNS = [
@@ -154,7 +155,8 @@ def write_period_tables(records: DataFrame, base: str) -> None:
     check_collisions(keys)
     for endpoint in PERIOD_ENDPOINTS:
         names = keys.get(endpoint, [])
-        values = [value_text(field(F.col("record"), k)).alias(n) for k, n in zip(names, normalized_names(names))]
+        columns = table_names(names, PERIOD_TABLE_COLUMNS)
+        values = [value_text(field(F.col("record"), k)).alias(n) for k, n in zip(names, columns)]
         audit = [F.col("fetched_at").alias("_extracted_at"), F.col("endpoint").alias("_endpoint")]
         rows = records.where(F.col("endpoint") == endpoint).select("parameter_key", "response_id", "position", *values, *audit)
         write_partitioned(rows, os.path.join(base, endpoint), ["parameter_key"])

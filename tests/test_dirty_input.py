@@ -6,12 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from finlake.operators import opportunities, sales
+from finlake.operators import opportunities, payloads, sales
 from finlake.operators.payloads import envelope_records, union_keys, widened_long
-from finlake.plans import loads
+from finlake.plans import loads, operations, refresh
 
 SCHEMA = (
     "response_id bigint, run_id string, endpoint string, parameter_key string, request_params string, "
@@ -38,12 +37,42 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     assert [r.j for r in records.select(F.to_json("record").alias("j")).collect()] == ['{"a":2}']
 
 
-def test_a_body_beyond_the_parser_stops_the_job(spark):
-    item = '{"text":"' + "x" * 990 + '"},'
-    body = F.concat(F.lit('{"Data":['), F.repeat(F.lit(item), 140_000), F.lit('{"text":"last"}]}'))
-    df = responses(spark, ("e", None, "{}")).withColumn("body", body)
-    with pytest.raises(Exception, match="response 0: JSON body too large"):
-        envelope_records(df).count()
+def test_a_body_too_large_fails_only_its_own_response(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(payloads, "MOST_BODY", 100)
+    monkeypatch.setattr(payloads, "LARGE_BODY", 90)
+    monkeypatch.setattr(loads, "LARGE_BODY", 90)
+    large = '{"Data":[{"text":"' + "x" * 100 + '"}]}'
+    df = responses(spark, ("a", None, '{"Data":[{"k":1}]}'), ("a", None, large), ("b", None, '{"Data":[{"k":1}]}'))
+    assert [r.response_id for r in envelope_records(df).collect()] == [0, 2]
+    rows, log = loads.full_load(spark, df, "bronze_large_body", RUN_TS, str(tmp_path), ["a", "b"])
+    assert sorted(r.endpoint for r in rows.collect()) == ["a", "b"]
+    assert {r.endpoint: (r.status, r.rows, r.error_message) for r in log.collect()} == {
+        "a": ("ERROR", 1, "response 1: body too large to parse"), "b": ("SUCCESS", 1, ""),
+    }
+    set_aside = operations.quarantine_bad_responses(spark, tables(df, tmp_path / "tables"), str(tmp_path / "quarantine"))
+    assert [(r.response_id, r.reason) for r in set_aside.collect()] == [(1, "too_large")]
+
+
+def test_keys_named_like_own_columns_load(spark, tmp_path):
+    body = '{"Data":[{"position":"p","response_id":"r","_endpoint":"e","_endpoint_":"f","_processed_at":1}]}'
+    df = responses(spark, ("a", None, body), ("titulos_receber", "20260504", body))
+    _, log = loads.full_load(spark, df, "bronze_own_names", RUN_TS, str(tmp_path), ["a"])
+    assert [(r.status, r.rows) for r in log.collect()] == [("SUCCESS", 1)]
+    row = spark.table("bronze_own_names.a").first()
+    assert (row["position"], row["_endpoint_"], row["_endpoint__"], row["_endpoint"]) == ("p", "e", "f", "a")
+    refresh.incremental_refresh(spark, df, str(tmp_path / "bronze"), RUN_TS, str(tmp_path / "work"))
+    kept = refresh.read_period_table(spark, str(tmp_path / "bronze"), "titulos_receber", ["position_", "response_id_"]).first()
+    assert (kept["position"], kept["position_"], kept["response_id_"]) == (0, "p", "r")
+
+
+def test_keys_that_differ_in_case_are_appended(spark, tmp_path):
+    df = responses(spark, ("a", None, '{"Data":[{"Status":"A","status":"b","position":3}]}'))
+    landed = loads.land_records(envelope_records(df), str(tmp_path / "landed"))
+    loads.append_batches(landed, str(tmp_path / "raw"), RUN_TS)
+    assert spark.read.parquet(str(tmp_path / "raw" / "a")).first()["record"] == {"Status": "A", "status": "b", "position": "3"}
+    folder = tables(df, tmp_path / "tables")
+    assert loads.parquet_append_job(spark, folder).count() == 1
+    assert loads.logged_ingest_job(spark, folder) is not None
 
 
 def test_keys_with_quotes_are_read(spark):
