@@ -14,6 +14,7 @@ from finlake.functions.json import as_object, field, value_text
 from finlake.functions.text import blank_to_null, normalize_name, trimmed_upper
 from finlake.functions.values import utc_date
 from finlake.operators.payloads import data_records, envelope_records, with_payload
+from finlake.operators.stats import exact_median, magnitude
 
 ERROR_TEXT_LIMIT = 4000
 
@@ -148,6 +149,23 @@ def table_health(job_log: DataFrame) -> DataFrame:
     return daily_health(steps.withColumn("ended", ended), "table_name", (F.col("started") > 0) & (F.col("ended") == 0))
 
 
+def unusual_runs(job_log: DataFrame, tolerance: float = 5.0) -> DataFrame:
+    """Successful runs whose row count lies further from the median of their job
+    and weekday than ``tolerance`` times the median distance from it. Medians, so
+    that a few extreme runs do not hide others."""
+    once = job_log.dropDuplicates(["log_id"]).where(trimmed_upper(F.col("status")) == "SUCCESS")
+    runs = once.groupBy("job_name", "run_id").agg(
+        utc_date(F.min("started_at")).alias("day"), F.sum(F.coalesce("rows_processed", F.lit(0))).cast("bigint").alias("rows")
+    )
+    group = ["job_name", "weekday"]
+    runs = runs.withColumn("weekday", F.dayofweek("day"))
+    typical = exact_median(runs, group, "rows", magnitude("rows")).withColumnRenamed("median", "typical_rows")
+    judged = runs.join(typical, group).withColumn("distance", F.abs(F.col("rows") - F.col("typical_rows")))
+    spread = exact_median(judged, group, "distance", magnitude("distance")).withColumnRenamed("median", "spread")
+    unusual = judged.join(spread, group).where(F.col("distance") > tolerance * F.col("spread"))
+    return unusual.select("job_name", "run_id", "day", "rows", "typical_rows", "spread")
+
+
 def freshness_check(responses: DataFrame, as_of: dt.datetime, sla_hours: float = 24.0) -> DataFrame:
     """Age in hours of the newest successful load per endpoint at ``as_of``."""
     parsed = with_payload(responses)

@@ -77,7 +77,7 @@ def phase_durations(phases: DataFrame) -> DataFrame:
         (F.avg("duration_us") / F.lit(3.6e9)).alias("avg_hours"),
         (F.max("duration_us") / F.lit(3.6e9)).alias("max_hours"),
     )
-    median = exact_median(hours, ["phase"], "duration_us", bucket_width=3.6e9).select(
+    median = exact_median(hours, ["phase"], "duration_us", F.floor(F.col("duration_us") / F.lit(3.6e9))).select(
         "phase", (F.col("median") / F.lit(3.6e9)).alias("median_hours")
     )
     return stats.join(median, "phase").select("phase", "phases", "avg_hours", "median_hours", "max_hours")

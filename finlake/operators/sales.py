@@ -104,6 +104,22 @@ def gold_sales_kpi(responses: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(responses: DataFrame) -> DataFrame:
+    """Customers by the month of their first invoice, and how many of them are
+    invoiced in each later month, for how much."""
+    bought = billable_invoices(responses).where("data_ref is not null and codigo_cliente <> ''")
+    month = F.trunc("data_ref", "month").alias("month")
+    monthly = bought.groupBy("codigo_cliente", month).agg(F.sum("valor_total").alias("revenue"))
+    cohorts = monthly.groupBy("codigo_cliente").agg(F.min("month").alias("first"))
+    months_since = F.months_between("month", "first").cast("int").alias("months_since")
+    active = monthly.join(cohorts, "codigo_cliente").groupBy(F.date_format("first", "yyyy-MM").alias("cohort"), months_since).agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue")
+    )
+    sizes = active.where("months_since = 0").select("cohort", F.col("customers").alias("cohort_size"))
+    retention = (F.col("customers") / F.col("cohort_size")).alias("retention")
+    return active.join(sizes, "cohort").select("cohort", "months_since", "customers", "cohort_size", retention, "revenue")
+
+
 def customer_states(responses: DataFrame) -> DataFrame:
     """State (UF, trimmed, upper-cased) of each customer code, from the
     latest customer record."""

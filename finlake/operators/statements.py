@@ -1,5 +1,5 @@
-"""Views across orders, invoices and titles: the statement of each customer
-and the order-to-cash overview."""
+"""Views across orders, invoices and titles: the statement of each customer,
+which payments settled which charges, and the order-to-cash overview."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from finlake.functions.json import field
 from finlake.functions.text import trimmed_lower
 from finlake.functions.values import br_date, json_amount
+from finlake.operators.ranges import running_greatest, running_total
 from finlake.operators.sales import invoices, latest_records
 from finlake.operators.titles import silver_titles
 
@@ -53,6 +54,35 @@ def customer_statement(entries: DataFrame) -> DataFrame:
     return joined.select("codigo_cliente", *TITLE_KEYS, "entry_type", "entry_date", "amount", balance.alias("balance"))
 
 
+def payment_allocation(entries: DataFrame) -> DataFrame:
+    """Which payment settled which charge, and by how much: payments in date
+    order settle the customer's charges in date order, titles breaking ties.
+
+    Laid end to end, the charges of a customer cut a line of money into pieces,
+    and so do the payments. Along that line each row starts a piece that belongs
+    to the last charge and the last payment begun so far, up to where the first of
+    them ends. So there are never more pieces than entries, and no charge is
+    compared with payments that it doesn't meet. Negative amounts count on neither
+    side; entries without a customer share one account.
+    """
+    paid = F.when(F.col("entry_type") == "payment", -F.col("amount")).otherwise(F.col("amount")).cast("decimal(18,2)")
+    sides = entries.select("codigo_cliente", "entry_type", "entry_date", *TITLE_KEYS, paid.alias("value")).where("value > 0")
+    laid = running_total(sides, ["codigo_cliente", "entry_type"], ["entry_date", *TITLE_KEYS], "value", "end")
+    start, end = (F.col("end") - F.col("value")).cast("decimal(38,2)"), F.col("end").cast("decimal(38,2)")
+    # Compared by their start first, so the greatest piece is the last one begun.
+    piece = F.struct(start.alias("start"), end.alias("end"), *TITLE_KEYS)
+    pieces = laid.select(
+        "codigo_cliente", start.alias("start"), *[F.when(F.col("entry_type") == side, piece).alias(side) for side in ("charge", "payment")]
+    )
+    open_pieces = running_greatest(pieces, ["codigo_cliente"], ["start"], {"open_charge": "charge", "open_payment": "payment"})
+    settled = F.least("open_charge.end", "open_payment.end") - F.col("start")
+    # A null side must not let the other one pass, as least() skips nulls.
+    both = open_pieces.where("open_charge is not null and open_payment is not null").withColumn("amount", settled.cast("decimal(18,2)"))
+    names = ["empresa", "titulo", "parcela"]
+    sides = [F.col(f"open_{side}.{key}").alias(f"{side}_{name}") for side in ("payment", "charge") for key, name in zip(TITLE_KEYS, names)]
+    return both.where("amount > 0").select("codigo_cliente", *sides, "amount")
+
+
 def orders(responses: DataFrame) -> DataFrame:
     """Latest version of each sales order with its date and value."""
     record = F.col("record")

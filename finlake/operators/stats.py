@@ -5,16 +5,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: float) -> DataFrame:
+def magnitude(value: str) -> Column:
+    """A bucket for numbers of any size: a sixteenth of a factor of two wide."""
+    return F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * 16)
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:
     """Exact median of ``value`` per ``keys``: the middle value, or the mean of
     the two middle values.
 
     Two passes of counts replace a per-group sort. First every value is
-    counted into buckets of ``bucket_width`` and the running counts over the
+    counted into its ``bucket``, which must not fall as values rise, and the running counts over the
     (few) buckets of a group locate the one or two buckets holding the middle
     ranks; then only the values of those buckets are counted by distinct value
     to read off the middle ones. Both passes aggregate map-side, so a group
@@ -22,7 +27,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: f
     bucket.
     """
     keys = list(keys)
-    bucket = F.floor(F.col(value) / F.lit(bucket_width)).alias("_bucket")
+    bucket = bucket.alias("_bucket")
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     per_bucket = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_c"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,12 +4,14 @@ the sales-opportunity phases."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finlake.operators import billing, opportunities
+from finlake.operators import billing, drift, opportunities
 from finlake.operators.schema import cast_to_schema as cast_declared
 from finlake.operators.schema import database_audit
+from finlake.session import run_folder
 from finlake.sources.tables import read_table
 
 
@@ -57,6 +59,15 @@ def snapshot_cast_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return billing.snapshot_cast_rejects(_extract(spark, base_dir))
 
 
+def load_drift(spark: SparkSession, base_dir: str, summaries: str | None = None, run: str = "all") -> DataFrame:
+    """Monthly invoice loads whose amounts are distributed differently from the
+    load before. With a folder of ``summaries`` from earlier runs, the extract
+    needs to hold only the rows of this ``run``."""
+    summaries = summaries or os.path.join(run_folder(spark, "load_drift"), "summaries")
+    drift.store_summaries(_extract(spark, base_dir), summaries, run)
+    return drift.load_drift(drift.read_summaries(spark, summaries))
+
+
 def preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` raw invoices by id."""
     return billing.preview(_extract(spark, base_dir), ["idFaturaBruta"], n)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.operators import accounting, customers, models, sales, statements, titles
+from finlake.operators import accounting, customers, models, sales, similarity, statements, titles
 from finlake.operators.silver import company_dimension, conform
 from finlake.operators.sinks import parquet_snapshot
 from finlake.session import run_folder
@@ -96,6 +96,24 @@ def customer_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements.customer_statement(spark.read.parquet(path))
 
 
+def payment_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which payment of a customer settled which charge, oldest first."""
+    return statements.payment_allocation(statements.statement_entries(titles.silver_titles(_responses(spark, base_dir))))
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.customer_retention(_responses(spark, base_dir))
+
+
+def similar_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current customers of the change feed with similar names. They are written
+    once, since names and registrations read them apart."""
+    path = os.path.join(run_folder(spark, "similar_customers"), "customers")
+    current = customers.cdc_apply(read_table(spark, base_dir, "customer_cdc")).select("codigo", "nome", "cpf_cnpj")
+    current.write.parquet(path)
+    return similarity.similar_customers(spark.read.schema(current.schema).parquet(path))
+
+
 def order_to_cash(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements.order_to_cash(_responses(spark, base_dir))
 

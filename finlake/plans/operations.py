@@ -22,6 +22,7 @@ from finlake.operators.payloads import (
 )
 from finlake.operators.silver import dedup_keep_first as keep_first
 from finlake.operators.sinks import archive_raw, expired_partitions
+from finlake.operators.store import read_responses, store_responses
 from finlake.session import run_folder
 from finlake.sources.tables import read_table
 
@@ -210,6 +211,17 @@ def union_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return union_by_name(bronze, landed)
 
 
+def unusual_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.unusual_runs(read_table(spark, base_dir, "job_log"))
+
+
+def response_store(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Store the landed responses, each distinct body once, and read them back."""
+    store = store or os.path.join(run_folder(spark, "response_store"), "store")
+    store_responses(_responses(spark, base_dir), store)
+    return read_responses(spark, store)
+
+
 def raw_archive(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2026, 8, 15), archive_path: str | None = None) -> DataFrame:
     """Archive every landed response by ingest date and report the expired
     partitions; nothing is deleted."""

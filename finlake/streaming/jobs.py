@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finlake.session import run_folder
 from finlake.sources.tables import read_table, table_path
-from finlake.streaming import streams
+from finlake.streaming import silences, streams
 
 RUN_TS = dt.datetime(2026, 7, 1, 3, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -38,6 +38,17 @@ def stream_failure_alerts(spark: SparkSession, base_dir: str, work: str | None =
     return streams.failure_alerts(spark.read.schema(schema).parquet(partials))
 
 
+def stream_silence_alerts(
+    spark: SparkSession, base_dir: str, work: str | None = None, max_files_per_trigger: int | None = None,
+    until: dt.datetime = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    work = work or run_folder(spark, "stream_silences")
+    changes = os.path.join(work, "silence_changes")
+    query = silences.silence_stream(_source(spark, base_dir, "api_responses", max_files_per_trigger), changes, os.path.join(work, "checkpoint"), until)
+    query.awaitTermination()
+    return silences.silence_alerts(spark.read.schema(f"{silences.CHANGES_SCHEMA}, batch_id long").parquet(changes))
+
+
 def stream_cdc_apply(spark: SparkSession, base_dir: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work = work or run_folder(spark, "stream_cdc")
     mirror = os.path.join(work, "customer_mirror")

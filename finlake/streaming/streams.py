@@ -32,7 +32,7 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into its own ``batch_id`` partition, replacing
     what an earlier attempt of the same batch wrote."""
     (
@@ -81,7 +81,7 @@ def alert_stream(responses: DataFrame, partials_path: str, checkpoint: str, trig
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(hourly_failure_counts(batch), partials_path, batch_id)
+        overwrite_batch(hourly_failure_counts(batch), partials_path, batch_id)
 
     writer = responses.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -116,7 +116,7 @@ def cdc_mirror_stream(changes: DataFrame, mirror_path: str, checkpoint: str, tri
 
     def add(batch: DataFrame, batch_id: int) -> None:
         events = batch.withColumn("op", F.upper(F.trim("op")))
-        _overwrite_batch(latest_per_key(events, ["codigo"], MIRROR_ORDER, MIRROR_COLUMNS), mirror_path, batch_id)
+        overwrite_batch(latest_per_key(events, ["codigo"], MIRROR_ORDER, MIRROR_COLUMNS), mirror_path, batch_id)
 
     writer = changes.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -163,11 +163,11 @@ def incremental_stream(
         records = ok.join(winners.select("response_id"), "response_id").select(
             "endpoint", "parameter_key", "response_id", F.posexplode(data_records(F.col("payload"))).alias("position", "record")
         )
-        _overwrite_batch(record_json(records), data_path, batch_id)
-        _overwrite_batch(winners.drop("is_new"), index_path, batch_id)
+        overwrite_batch(record_json(records), data_path, batch_id)
+        overwrite_batch(winners.drop("is_new"), index_path, batch_id)
         ts = F.lit(run_ts).cast("timestamp")
         entries = winners.where("is_new").select("endpoint", "parameter_key", F.col("parameter_key").alias("last_value"), ts.alias("last_success"), ts.alias("created_at"))
-        _overwrite_batch(entries, ledger_path, batch_id)
+        overwrite_batch(entries, ledger_path, batch_id)
 
     writer = responses.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

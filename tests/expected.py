@@ -9,8 +9,11 @@ the job's column order. Values that are JSON text are canonicalized with
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import itertools
 import re
 import statistics
+import unicodedata
 from collections import defaultdict
 from decimal import Decimal
 
@@ -1286,3 +1289,94 @@ def incremental_bronze_refresh(base):
             found.append((key, r["response_id"], i, *[values.get(c) for c in columns], r["fetched_at"], r["endpoint"]))
         table[key] = found
     return ["parameter_key", "response_id", "position", *columns, "_extracted_at", "_endpoint"], [row for rows in table.values() for row in rows]
+
+
+@expected("payment_allocation")
+def payment_allocation(base):
+    columns, entries = customer_statement(base)
+    rows = []
+    for customer, own in R.group(entries, lambda e: e[0]).items():
+        charges = sorted([e[5], e[1:4], e[6]] for e in own if e[4] == "charge" and e[6] > 0)
+        for _, title, left in sorted([e[5], e[1:4], -e[6]] for e in own if e[4] == "payment" and e[6] < 0):
+            for charge in charges:
+                amount = min(left, charge[2])
+                if amount > 0:
+                    rows.append((customer, *title, *charge[1], amount))
+                    left -= amount
+                    charge[2] -= amount
+    return ["codigo_cliente", "payment_empresa", "payment_titulo", "payment_parcela", "charge_empresa", "charge_titulo", "charge_parcela", "amount"], rows
+
+
+@expected("response_store")
+def response_store(base):
+    rows, seen = [], set()
+    for r in sorted(responses(base), key=lambda r: (r["fetched_at"], r["response_id"])):
+        raw = None if r["body"] is None else r["body"].encode()
+        digest = None if raw is None else hashlib.sha256(raw).hexdigest()
+        rows.append((r["response_id"], digest, r["body"], 0 if raw is None or digest in seen else len(raw)))
+        seen.add(digest)
+    return ["response_id", "digest", "body", "added_bytes"], rows
+
+
+@expected("similar_customers")
+def similar_customers(base):
+    known = []
+    for row in cdc_apply(base)[1]:
+        if row[1] is not None and row[1].strip():
+            name = f" {' '.join(unicodedata.normalize('NFC', row[1]).lower().split())} "
+            known.append((row[0], row[1], re.sub(r"[^0-9]", "", row[2] or ""), {name[i : i + 3] for i in range(len(name) - 2)}))
+    rows = []
+    for (code_a, name_a, doc_a, a), (code_b, name_b, doc_b, b) in itertools.combinations(sorted(known, key=lambda k: k[0]), 2):
+        shared = len(a & b)
+        if 2 * shared >= len(a) + len(b) - shared:
+            rows.append((code_a, code_b, name_a, name_b, shared / (len(a) + len(b) - shared), doc_a == doc_b != ""))
+    return ["codigo_a", "codigo_b", "nome_a", "nome_b", "similarity", "same_document"], rows
+
+
+@expected("unusual_runs")
+def unusual_runs(base):
+    once = {r["log_id"]: r for r in R.load(base, "job_log")}
+    done = [r for r in once.values() if r["status"].strip().upper() == "SUCCESS"]
+    groups = defaultdict(list)
+    for (job, run), own in R.group(done, lambda r: (r["job_name"], r["run_id"])).items():
+        day = min(r["started_at"] for r in own).date()
+        groups[(job, day.weekday())].append((job, run, day, sum(r["rows_processed"] or 0 for r in own)))
+    rows = []
+    for runs in groups.values():
+        typical = statistics.median([r[3] for r in runs])
+        spread = statistics.median([abs(r[3] - typical) for r in runs])
+        rows += [(*r, float(typical), float(spread)) for r in runs if abs(r[3] - typical) > 5 * spread]
+    return ["job_name", "run_id", "day", "rows", "typical_rows", "spread"], rows
+
+
+@expected("stream_silence_alerts")
+def stream_silence_alerts(base):
+    until, day = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc), dt.timedelta(hours=24)
+    good = [r for r in responses(base) if R.succeeded(r) and r["fetched_at"].replace(tzinfo=dt.timezone.utc) <= until]
+    rows = []
+    for endpoint, own in R.group(good, lambda r: r["endpoint"]).items():
+        times = sorted({r["fetched_at"].replace(tzinfo=dt.timezone.utc) for r in own})
+        for time, resumed in zip(times, [*times[1:], None]):
+            if (resumed or until) - time > day:
+                rows.append((endpoint, time, time + day, resumed))
+    return ["endpoint", "last_success", "alert_at", "resumed_at"], rows
+
+
+@expected("customer_retention")
+def customer_retention(base):
+    bought = defaultdict(list)
+    for inv in R.invoices(responses(base)):
+        if inv["data_ref"] is not None and inv["cliente"]:
+            bought[inv["cliente"]].append((inv["data_ref"].year * 12 + inv["data_ref"].month - 1, inv["valor"] or D0))
+    cells = defaultdict(lambda: [set(), D0])
+    for customer, own in bought.items():
+        first = min(month for month, _ in own)
+        for month, value in own:
+            cell = cells[(first, month - first)]
+            cell[0].add(customer)
+            cell[1] += value
+    rows = []
+    for (first, since), (who, revenue) in cells.items():
+        size = len(cells[(first, 0)][0])
+        rows.append((f"{first // 12}-{first % 12 + 1:02d}", since, len(who), size, len(who) / size, revenue))
+    return ["cohort", "months_since", "customers", "cohort_size", "retention", "revenue"], rows
