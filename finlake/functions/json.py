@@ -7,6 +7,8 @@ Everything here is a plain ``Column`` so it stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,6 +92,15 @@ def value_text(value: Column) -> Column:
     )
 
 
+def column_type(variant_schema: str) -> str:
+    """The column type for a schema that ``schema_of_variant_agg`` found:
+    fractions as DOUBLE, and text where values of several kinds meet or none was
+    found. Quoted names stay as they are."""
+    types = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+    kinds = r"`(?:[^`]|``)*`|\b(?:OBJECT|VARIANT|VOID)\b(?!:)|\bDECIMAL\([0-9]+, ?[1-9][0-9]*\)"
+    return re.sub(kinds, lambda m: "DOUBLE" if m[0].startswith("DECIMAL") else types.get(m[0], m[0]), variant_schema)
+
+
 def scalar_text(value: Column) -> Column:
     """Text of a string or number JSON value; null for other kinds."""
     js = F.to_json(value)

@@ -24,13 +24,15 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 RESPONSE_SCHEMA = (
     "endpoint string, parameter_key string, ok boolean, http_status int, attempts int, "
     "body string, error string, fetched_at timestamp"
 )
 
+REQUEST_SCHEMA = "endpoint string, parameter_key string, params map<string,string>"
+
 Send = Callable[[str, dict, float], tuple]
 
 
@@ -112,6 +114,26 @@ def fetch(
     return requests.select("endpoint", "parameter_key", "params").repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
 
 
+def plan_requests(requests: DataFrame, path: str, per_batch: int = 1000) -> None:
+    """Write planned requests for :func:`fetch_planned`, ``per_batch`` to a file."""
+    requests.select("endpoint", "parameter_key", "params").write.option("maxRecordsPerFile", per_batch).parquet(path)
+
+
+def fetch_planned(spark: SparkSession, plan: str, landed: str, checkpoint: str, transport: Callable[[], Send], **settings) -> DataFrame:
+    """Send the planned requests under ``plan`` batch by batch and land the
+    responses under ``landed``; returns all of them.
+
+    Each file of the plan is one batch of a stream, whose checkpoint keeps the
+    batches that have landed. Started again after a stop, only requests of the
+    unfinished batch are sent a second time; files added to the plan meanwhile are
+    fetched too. ``settings`` go to :func:`fetch`.
+    """
+    files = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(plan)
+    stream = fetch(files, transport, **settings).writeStream.option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start(landed, format="parquet").awaitTermination()
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(landed)
+
+
 def _as_dict(params) -> dict:
     if params is None:
         return {}
