@@ -4,13 +4,16 @@ the Bronze views of landed responses."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.operators import ledger, monitoring, planning
+from finlake.operators import customers, ledger, monitoring, planning, sales, titles
 from finlake.functions.json import field, scalar_text
+from finlake.operators.descriptors import declared_checks as check_declared
+from finlake.operators.descriptors import publish_table
 from finlake.operators.payloads import (
     data_records,
     envelope_records,
@@ -27,6 +30,8 @@ from finlake.session import run_folder
 from finlake.sources.tables import read_table
 
 UTC = dt.timezone.utc
+# What each published table promises, kept with it in the lake.
+DESCRIPTOR_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "descriptors")
 # Company codes planned when the Bronze company table has none.
 FALLBACK_COMPANIES = ["0001", "1001", "1002"]
 WINDOW = (dt.date(2026, 5, 1), dt.date(2026, 6, 30))
@@ -141,6 +146,21 @@ def freshness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime = dt.
     return monitoring.freshness_check(_responses(spark, base_dir), as_of, sla_hours)
 
 
+def declared_checks(spark: SparkSession, base_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=UTC)) -> DataFrame:
+    """Publish three lakehouse tables with their descriptors and check them."""
+    lake = os.path.join(run_folder(spark, "lake"), "tables")
+    responses = _responses(spark, base_dir)
+    tables = {
+        "slv_fin_clientes": customers.silver_customers(responses),
+        "slv_fin_titulos_receber": titles.silver_titles(responses),
+        "gld_fin_kpi_vendas": sales.gold_sales_kpi(responses),
+    }
+    for name, rows in tables.items():
+        with open(os.path.join(DESCRIPTOR_DIR, f"{name}.json"), encoding="utf-8") as file:
+            publish_table(rows, lake, name, json.load(file))
+    return check_declared(spark, lake, responses, as_of)
+
+
 def response_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.response_error_summary(_responses(spark, base_dir))
 

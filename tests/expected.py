@@ -1380,3 +1380,48 @@ def customer_retention(base):
         size = len(cells[(first, 0)][0])
         rows.append((f"{first // 12}-{first % 12 + 1:02d}", since, len(who), size, len(who) / size, revenue))
     return ["cohort", "months_since", "customers", "cohort_size", "retention", "revenue"], rows
+
+
+@expected("silver_refresh")
+def silver_refresh(base):
+    rows = []
+    for endpoint, names in RECORD_KEYS.items():
+        keyed = [(_record_key(endpoint, x[2]), x) for x in R.records(responses(base), endpoint)]
+        latest = R.latest_by([k for k in keyed if k[0]], lambda k: k[0], lambda k: R.rec_order(k[1]))
+        for key, (_, (_, _, record)) in latest.items():
+            for name, value in record.items():
+                if name == "DataAtualizacao":
+                    time = R.strip(R.text_of(value)) or ""
+                    text = time if re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", time) else None
+                elif name.startswith("Data"):
+                    day = R.br_date(value)
+                    text = day and day.isoformat()
+                elif name.startswith(("Valor", "Saldo")) or name in ("Debito", "Credito"):
+                    amount = R.amount(value)
+                    text = None if amount is None else f"{amount:.2f}"
+                else:
+                    text = None if isinstance(value, (dict, list)) else R.strip(R.render(value))
+                if text:
+                    rows.append((endpoint, *key, *[None] * (3 - len(key)), name, text))
+    return ["endpoint", "key_1", "key_2", "key_3", "field", "value"], rows
+
+
+@expected("declared_checks")
+def declared_checks(base):
+    fresh = {row[0]: row[3] for row in freshness_check(base)[1]}
+    tables = {
+        "slv_fin_clientes": (silver_customers(base), "obter_clientes", ["id", "nome", "cpf_cnpj"], ["id"], []),
+        "slv_fin_titulos_receber": (
+            silver_dedup(base), "titulos_receber", ["codigo_empresa", "numero_titulo", "parcela", "data_vencimento", "valor_titulo"], [], ["valor_titulo", "valor_pago"],
+        ),
+        "gld_fin_kpi_vendas": (gold_sales_kpi(base), "consultar_faturas", ["data_ref", "receita_total", "quantidade_vendas"], ["data_ref"], ["receita_total"]),
+    }
+    rows = []
+    for table, ((columns, data), source, not_null, unique, non_negative) in tables.items():
+        values = {column: [row[i] for row in data] for i, column in enumerate(columns)}
+        rows.append((table, "freshness", None, int(not fresh.get(source, False))))
+        rows += [(table, "type", column, 0) for column in columns]
+        rows += [(table, "not_null", c, values[c].count(None)) for c in not_null]
+        rows += [(table, "unique", c, len(values[c]) - len(set(values[c]))) for c in unique]
+        rows += [(table, "non_negative", c, sum(v is not None and v < 0 for v in values[c])) for c in non_negative]
+    return ["table_name", "check_name", "column_name", "violations", "passed"], [(*row, row[3] == 0) for row in rows]
