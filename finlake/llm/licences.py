@@ -49,9 +49,14 @@ AFTER_NOTICES = [
     "creative commons legal code",
 ]
 # A notice has the sign or a year, real or to be filled in; other mentions of
-# copyright are part of the licence. ¶ stands for the end of a paragraph.
+# copyright are part of the licence. ¶ stands for the end of a paragraph, where a
+# notice ends at the latest, however many holders it names.
 _NOTICE = r"(?:copyright © |copyright (?=(?:\d{4}|yyyy|year) )|© (?:copyright )?(?=\d{4} ))"
-_NOTICES = rf"(?<= ){_NOTICE}.{{0,200}}?(?=(?<= )(?:{'|'.join([_NOTICE, *AFTER_NOTICES])})|¶|$)"
+_NOTICES = rf"(?<= ){_NOTICE}.*?(?=(?<= )(?:{'|'.join([_NOTICE, *AFTER_NOTICES])})|¶|$)"
+
+# Parts of words of which every known text has one. Making a text canonical never
+# adds them, so a line without any is no licence.
+LICENCE_WORDS = "licen|permi|redistribut|copyright"
 
 
 def canonical_text(text: Column) -> Column:
@@ -83,7 +88,7 @@ def scan_licences(documents: DataFrame, known: DataFrame, doc_id: str = "doc_id"
     the digest of the empty text and no licence.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), *text_row_key(doc_id, text), F.col(text).alias("text"))
-    lines = rows.select("row_id", "row_hash", F.explode(F.split("text", "\n")).alias("line"))
+    lines = rows.select("row_id", "row_hash", F.explode(F.split("text", "\n")).alias("line")).where(F.lower("line").rlike(LICENCE_WORDS))
     notices = (
         lines.select("row_id", "row_hash", F.sha2(canonical_text(F.col("line")), 256).alias("digest"))
         .join(known, "digest")

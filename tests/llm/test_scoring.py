@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from finlake.llm.language_model import HELD_OUT, TRAINING, TUNING, fit_weights, score_texts
 from finlake.llm.licence_texts import LICENCE_TEXTS
-from finlake.llm.licences import licence_digests, scan_licences
+from finlake.llm.licences import LICENCE_WORDS, licence_digests, scan_licences
 from finlake.llm.piece_sampling import Pieces, default_model, sample_pieces
 from finlake.llm.toxicity import ExampleIndex, fit_examples, score_toxicity, weigh
 from finlake.llm.winnowing import GRAM, WINDOW, fingerprint, hashes, likeness, places
@@ -56,10 +56,16 @@ def test_model_is_a_distribution_over_next_words(spark):
     assert first["a b"] > first["a a"] and first["a b"] > first["a unseen"]
 
 
+def test_no_weight_is_lost_after_words_never_seen():
+    bucket, pair = np.array([0, 5, 5]), np.array([-(1 << 14), 0, -8])
+    weights = fit_weights(bucket, pair, np.array([8, 8, 16]), np.array([5, 100, 100]), 1000, 50)
+    assert weights[0, 0] == 0 and weights.sum(axis=1) == pytest.approx(np.ones(65))
+
+
 def test_weights_follow_the_better_estimate():
     n = np.array([90, 10])
     weights = fit_weights(np.array([5, 5]), np.array([-1, -(1 << 14)]), np.array([8, 8]), n * 100, tokens=10_000, types=100)
-    assert weights[5, 0] > 0.8 and np.allclose(weights.sum(axis=1), 1) and (weights > 0).all()
+    assert weights[5, 0] > 0.8 and np.allclose(weights.sum(axis=1), 1) and (weights.ravel()[1:] > 0).all()
 
 
 def test_nearest_examples_are_exact():
@@ -109,6 +115,18 @@ def test_toxicity_without_labels_and_with_odd_texts(spark):
     assert len(rows) == len(odd_texts()) and all(0 <= r["score"] < 0.7 for r in rows)
 
 
+def test_copyright_notices_of_any_length_are_left_out(spark):
+    # The holders are made up for the test.
+    holders = ", ".join(f"Made-Up Holder {i} of Nowhere" for i in range(40))
+    mit = LICENCE_TEXTS["MIT"][0]
+    texts = [f"Copyright (c) 2020 {holders}\n\n{mit}", f"Copyright 2019-2021 {holders} {mit}"]
+    assert [r["licence"] for r in scan_licences(documents(spark, texts), licence_digests(spark)).collect()] == ["MIT", "MIT"]
+
+
+def test_every_known_text_has_a_licence_word():
+    assert all(re.search(LICENCE_WORDS, text.lower()) for known in LICENCE_TEXTS.values() for text in known)
+
+
 def test_licences_are_found_in_other_spelling_and_dress(spark):
     mit = LICENCE_TEXTS["MIT"][1]
     dressed = "Copyright (c) 2031 A. Made-Up Name\n\n" + mit.upper().replace(",", " ,").replace("\n", "\r\n  ")
