@@ -175,7 +175,9 @@ def fit_weights(bucket: np.ndarray, pair: np.ndarray, single: np.ndarray, n: np.
     expectation maximisation on tallies of tuning documents.
 
     Ten events with the weights of all buckets together are added to each
-    bucket, so rare ones lean on the others and no weight becomes zero.
+    bucket, so rare ones lean on the others and no weight becomes zero, except
+    that of the two-word estimate after a context never seen (bucket 0), which
+    has no such estimate.
     """
     with np.errstate(over="ignore", under="ignore"):
         estimates = np.stack(
@@ -187,11 +189,13 @@ def fit_weights(bucket: np.ndarray, pair: np.ndarray, single: np.ndarray, n: np.
         )
     overall = np.full(3, 1 / 3)
     weights = np.tile(overall, (65, 1))
+    weights[0] = 0, 0.5, 0.5
     for _ in range(rounds):
         parts = weights[bucket].T * estimates
         parts *= n / parts.sum(axis=0)
         overall = (parts.sum(axis=1) + 1) / (n.sum() + 3)
         gathered = np.stack([np.bincount(bucket, weights=p, minlength=65) for p in parts], axis=1) + 10 * overall
+        gathered[0, 0] = 0
         weights = gathered / gathered.sum(axis=1, keepdims=True)
     return weights
 
