@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm.hashing import prefix_hashes, substring_hashes, text_bytes
@@ -46,22 +46,30 @@ def line_keys(documents: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 class LineIndex:
-    """In how many documents each line has been seen, batch after batch."""
+    """Lines found in at least ``min_documents`` documents, batch after batch.
 
-    def __init__(self, spark: SparkSession):
-        self.runs = SortedRuns(spark, "lines")
+    Two sets of sorted runs grow with the batches: the lines already known to be
+    common, and counts of the others. A new batch is held against the common ones
+    first, so a line that many documents share is soon neither counted nor stored
+    again.
+    """
+
+    def __init__(self, spark: SparkSession, min_documents: int):
+        self.min_documents = min_documents
+        self.common, self.counts = SortedRuns(spark, "common-lines"), SortedRuns(spark, "line-counts")
 
     def add(self, lines: DataFrame) -> None:
-        """Count a batch of :func:`line_keys`; each document counts once a line."""
-        self.runs.add(lines.select("row_id", "row_hash", "key").distinct().groupBy("key").agg(F.count("*").alias("n")))
+        """Add a batch of :func:`line_keys`; each document counts once a line."""
+        self.counts.add(self.rare(lines).select("row_id", "row_hash", "key").distinct().groupBy("key").agg(F.count("*").alias("n")))
+        reached = self.counts.totals().where(F.col("n") >= self.min_documents)
+        self.common.add(self.rare(reached))
 
-    def unseen(self, lines: DataFrame, min_documents: int = 1) -> DataFrame:
-        """Lines not found in ``min_documents`` documents or more so far: the
-        new lines of a batch, if asked before the batch is added."""
-        return lines.join(self.frequent(min_documents), "key", "left_anti")
+    def rare(self, lines: DataFrame) -> DataFrame:
+        """The rows whose line is not known to be common."""
+        return lines.join(self.frequent(), "key", "left_anti")
 
-    def frequent(self, min_documents: int) -> DataFrame:
-        return self.runs.totals().where(F.col("n") >= min_documents).select("key")
+    def frequent(self) -> DataFrame:
+        return self.common.totals().select("key")
 
 
 def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_documents: int = 10, batches: int = 4) -> DataFrame:
@@ -74,23 +82,30 @@ def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     line; blank lines always stay.
     """
     lines = land(line_keys(documents, doc_id, text), "lines")
-    index = LineIndex(documents.sparkSession)
+    index = LineIndex(documents.sparkSession, min_documents)
     for batch in range(batches):
         index.add(lines.where(F.pmod("row_hash", F.lit(batches)) == batch))
     dropped = (
-        lines.join(index.frequent(min_documents), "key", "left_semi")
+        lines.join(index.frequent(), "key", "left_semi")
         .groupBy("row_id", "row_hash")
-        .agg(F.collect_set("line").alias("dropped"))
+        .agg(F.array_sort(F.collect_set("line")).alias("dropped"))
     )
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), *text_row_key(doc_id, text))
-    parts = F.split(F.coalesce(F.col(f"row.{text}"), F.lit("")), "\n", -1)
-    return rows.join(dropped, ["row_id", "row_hash"], "left").select(
+    found = rows.join(dropped, ["row_id", "row_hash"], "left").select(
+        "row", F.split(F.coalesce(F.col(f"row.{text}"), F.lit("")), "\n", -1).alias("parts"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
+    )
+
+    def between(i: Column) -> Column:
+        # The lines after the dropped line before place i, up to the one at it.
+        start = F.coalesce(F.get("dropped", i - 1), F.lit(-1)) + 1
+        return F.slice("parts", start + 1, F.coalesce(F.get("dropped", i), F.size("parts")) - start)
+
+    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("dropped")), between))
+    return found.select(
         "row",
-        F.when(F.col("dropped").isNull(), F.coalesce(F.col(f"row.{text}"), F.lit("")))
-        .otherwise(F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("dropped", i)), "\n"))
-        .alias("kept_text"),
-        F.size(parts).cast("long").alias("n_lines"),
-        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
+        F.when(F.size("dropped") == 0, F.coalesce(F.col(f"row.{text}"), F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("kept_text"),
+        F.size("parts").cast("long").alias("n_lines"),
+        F.size("dropped").cast("long").alias("n_dropped"),
     )
 
 
