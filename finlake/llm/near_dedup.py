@@ -20,6 +20,8 @@ WORDS = 5
 # joined through other copies.
 BANDS = 20
 BAND_ROWS = 4
+# Shingles whose values are computed at a time, which bounds memory.
+SLICE = 1 << 14
 # Shingles of one part of a family; larger families are compared part by part.
 PART_SHINGLES = 1_500_000
 
@@ -31,6 +33,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     the places 0 to 2**32 - 1, the second orders the places, and value k uses it
     shifted circularly by k places.
     """
+    lowest = [_lowest(shingles[start : start + SLICE]) for start in range(0, len(shingles), SLICE)]
+    return np.min(lowest, axis=0)
+
+
+def _lowest(shingles: np.ndarray) -> np.ndarray:
     places = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
     x = places[None, :] - np.arange(BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
     x ^= x >> np.uint32(16)
@@ -76,7 +83,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Texts with equal sets collapse to one before anything is compared. Texts
     that share a band form families; every text goes to its family once, and all
-    members are compared there on their full sets, without listing pairs.
+    members are compared there on their full sets, without listing pairs. Families
+    that chance chains to more than a task can hold are compared band by band.
     """
     docs = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = land(docs.mapInArrow(_signatures, "id long, n_shingles long, sum_a long, sum_b long, bands array<long>"), "signatures")
@@ -90,10 +98,11 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     edges = banded.join(lowest, "band").where("id != low").select(F.col("id").alias("src"), F.col("low").alias("dst")).distinct()
     families = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("family"))
     sized = classes.select(F.col("first_id").alias("id"), "n_shingles")
-    links = land(_link_families(docs, land(families.join(sized, "id"), "families"), percent), "links")
+    groups = _groups_to_compare(land(families.join(sized, "id"), "families"), banded)
+    links = land(_link_groups(docs, groups, percent), "links")
 
-    split = links.where("parts > 1").select(F.col("id").alias("src"), F.col("root").alias("dst"))
-    found = links.where("parts = 1").select("id", "root")
+    split = links.where("not whole").select(F.col("id").alias("src"), F.col("root").alias("dst"))
+    found = links.where("whole").select("id", "root")
     if not split.isEmpty():
         found = found.unionByName(connected_components(split).select(F.col("node").alias("id"), F.col("component").alias("root")))
     groups = classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left").select(*same, F.coalesce("root", "first_id").alias("component"))
@@ -106,18 +115,41 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     )
 
 
-def _link_families(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """``id``, ``root`` (the smallest id linked to it) and ``parts`` of its family.
+def _groups_to_compare(families: DataFrame, banded: DataFrame) -> DataFrame:
+    """The groups whose members are compared with each other: ``id``, ``family``,
+    ``band`` and ``n_shingles``.
 
-    A family of more than one part is compared by pairs of parts, each pair in a
-    task of its own; what its tasks find is still to be joined.
+    A family is one group, without a band, if a task can hold it. Else each of its
+    bands is one, since a link needs a shared band; bands with the same members
+    count once.
+    """
+    sized = families.groupBy("family").agg((F.sum("n_shingles") > PART_SHINGLES).alias("large"))
+    marked = families.join(sized, "family")
+    groups = marked.where("not large").select("id", "family", F.lit(None).cast("long").alias("band"), "n_shingles")
+    if sized.where("large").isEmpty():
+        return groups
+    shared = land(marked.where("large").join(banded, "id").select("id", "family", "band", "n_shingles"), "shared-bands")
+    members = shared.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.bit_xor(F.xxhash64("id")).alias("all"))
+    once = members.where("n > 1").groupBy("n", "low", "all").agg(F.min("band").alias("band")).select("band")
+    return land(groups.unionByName(shared.join(once, "band", "left_semi")), "groups")
+
+
+def _link_groups(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``id``, ``root`` (the smallest id linked to it in its group) and ``whole``:
+    whether one task compared its whole family.
+
+    A group of more than one part is compared by pairs of parts, each pair in a
+    task of its own. What several tasks find for a family is still to be joined.
     """
-    parts = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(PART_SHINGLES)).cast("int").alias("parts"))
+    key = F.struct("family", "band").alias("group")
+    grouped = groups.select("id", key, "n_shingles")
+    parts = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / F.lit(PART_SHINGLES)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    members = families.join(parts, "family").withColumn("part", part).drop("n_shingles")
+    members = grouped.join(parts, "group").withColumn("part", part).drop("n_shingles")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     # Members can be a large share of all rows: merged at every size, not broadcast.
-    texts = docs.join(members.hint("merge"), "id").dropDuplicates(["id"]).withColumn("pair", F.explode(pairs))
+    texts = docs.join(members.hint("merge"), "id").dropDuplicates(["id", "group"]).withColumn("pair", F.explode(pairs))
+    whole = (F.col("parts") == 1) & F.col("group.band").isNull()
 
     def link(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by("id")
@@ -125,9 +157,9 @@ def _link_families(docs: DataFrame, families: DataFrame, percent: int) -> DataFr
         for start in range(0, len(group), 1024):
             sets += shingle_sets(group["text"].slice(start, 1024).combine_chunks())
         ids = group["id"].to_numpy()
-        return pa.table({"id": ids, "root": ids[link_sets(sets, percent)], "parts": group["parts"]})
+        return pa.table({"id": ids, "root": ids[link_sets(sets, percent)], "whole": group["whole"]})
 
-    return texts.select("id", "text", "family", "parts", "pair").groupBy("family", "pair").applyInArrow(link, "id long, root long, parts int")
+    return texts.select("id", "text", "group", "pair", whole.alias("whole")).groupBy("group", "pair").applyInArrow(link, "id long, root long, whole boolean")
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

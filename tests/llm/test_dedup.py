@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
+from finlake.llm import near_dedup
 from finlake.llm.line_dedup import LineIndex, drop_repeated_lines, line_keys
 from finlake.llm.near_dedup import BAND_ROWS, BANDS, link_sets, near_duplicates, signature
 from finlake.llm.passage_dedup import drop_repeated_passages
@@ -137,14 +139,41 @@ def test_repeated_lines_match_plain_counting(spark):
         assert got[i]["row"]["text"] == t and got[i]["row"]["size"] == "mine"
 
 
-def test_line_index_tells_new_lines_of_a_batch(spark):
-    index = LineIndex(spark)
+def test_line_index_counts_only_lines_not_yet_common(spark):
+    index = LineIndex(spark, min_documents=2)
     first = line_keys(documents(spark, ["a\nb", "b\nc"]))
     second = line_keys(documents(spark, ["C \nd", " b"]))
-    assert index.unseen(first).count() == 4
+    assert index.rare(first).count() == 4
     index.add(first)
-    assert index.unseen(second).count() == 1
-    assert index.unseen(second, min_documents=2).count() == 2
+    assert index.rare(second).count() == 2 and index.frequent().count() == 1
+    index.add(second)
+    assert index.frequent().count() == 2
+    assert {r["n"] for r in index.counts.totals().collect()} == {1, 2}
+
+
+def test_texts_of_many_common_lines_take_seconds(spark):
+    text = "\n".join(f"line {i}" for i in range(60_000))
+    started = time.monotonic()
+    got = drop_repeated_lines(documents(spark, [text + f"\nown {i}" for i in range(12)])).select("kept_text", "n_dropped").collect()
+    assert sorted(r["kept_text"] for r in got) == sorted(f"own {i}" for i in range(12)) and {r["n_dropped"] for r in got} == {60_000}
+    assert time.monotonic() - started < 60
+
+
+def test_unlike_texts_that_chance_chains_are_compared_by_band(spark, monkeypatch):
+    """Pages that share boilerplate: similarity near 0.42, and two true copies."""
+    monkeypatch.setattr("finlake.llm.near_dedup.PART_SHINGLES", 5000)
+    shared = [f"s{i}" for i in range(120)]
+    texts = [" ".join([*shared, *[f"t{n}x{i}" for i in range(80)]]) for n in range(200)]
+    texts += [texts[7] + " more", texts[150] + " more"]
+    sets = [shingles(t) for t in texts]
+    assert 0.38 < len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.45
+    compared = []
+    link = near_dedup._groups_to_compare
+    monkeypatch.setattr(near_dedup, "_groups_to_compare", lambda *args: compared.append(link(*args)) or compared[-1])
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: {200: 7, 201: 150}.get(i, i) for i in range(202)}
+    sizes = [r["count"] for r in compared[0].groupBy("family", "band").count().collect()]
+    assert sum(n * n for n in sizes) < 200 * 200 / 2
 
 
 def test_runs_merge_on_levels_of_equal_size(spark):
