@@ -10,6 +10,8 @@ MLlib, distributed like any other job.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -17,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlake.session import run_folder
+
 KEY = ["codigo_empresa", "numero_titulo", "parcela"]
 FEATURES = ["company", "customer", "amount_class", "term_months"]
 HASH_BUCKETS = 1 << 16
@@ -48,10 +52,17 @@ def _with_features(titles: DataFrame) -> DataFrame:
 
 
 def fit_late_payment(titles: DataFrame) -> PipelineModel:
-    """Train on the settled titles of ``titles``."""
+    """Train on the settled titles of ``titles``.
+
+    The model is stored and read back, which leaves out its training summary: that
+    refers to the session, and Spark cannot send it to executors once the session
+    has observed a query.
+    """
     hashed = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_BUCKETS)
     regression = LogisticRegression(labelCol="late", regParam=0.0003, standardization=False, maxIter=50)
-    return Pipeline(stages=[hashed, regression]).fit(_with_features(settled_examples(titles)))
+    path = os.path.join(run_folder(titles.sparkSession, "late_payment"), "model")
+    Pipeline(stages=[hashed, regression]).fit(_with_features(settled_examples(titles))).save(path)
+    return PipelineModel.load(path)
 
 
 def score_late_payment(model: PipelineModel, titles: DataFrame) -> DataFrame:
