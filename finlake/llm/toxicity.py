@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over terms that tell
-toxic examples from others. The examples lie in an inverted index whose
-postings are cut into blocks with the largest weight of each, so a search only
-opens blocks that can still hold one of the nearest examples, and stays exact.
+Texts are compared by the cosine of their TF-IDF vectors. All terms count; those
+that tell toxic examples from others count once more, in a part of their own, so
+one insult in a long text still decides. The examples lie in an inverted index
+whose postings are cut into blocks with the largest weight of each, so a search
+only opens blocks that can still hold one of the nearest examples, and stays exact.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from finlake.sources.tables import read_table
 # Labelled rows to learn from, at most: the index has a fixed size.
 MAX_EXAMPLES = 4000
 NEIGHBOURS = 31
-BLOCK = 64
+BLOCK = 128
+# Share of the telling terms in a cosine, if a text has any.
+TELLING = 0.9
+_TOGETHER = 256
 REJECT_FROM = 0.7
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -65,99 +69,160 @@ def repeated_terms(found: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class ExampleIndex:
-    """Labelled examples as unit vectors over ``terms``, in an inverted index."""
+class Terms:
+    """Known terms with their weights; ``telling`` holds the places of some."""
 
-    terms: np.ndarray
+    known: np.ndarray
     idf: np.ndarray
-    toxic: np.ndarray
-    ids: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]
-    block_max: np.ndarray
-    base_rate: float
-    none_rate: float
+    telling: np.ndarray
+    new_idf: float
 
     @classmethod
-    def fit(cls, ids: np.ndarray, toxic: np.ndarray, texts: list[np.ndarray]) -> ExampleIndex:
+    def fit(cls, toxic: np.ndarray, texts: list[np.ndarray]) -> Terms:
         """``texts``: the terms of every example, from :func:`repeated_terms`.
 
-        Those are kept whose share among toxic examples is eight times that
+        A term is telling if its share among toxic examples is eight times that
         among the others, and too high for chance: even with as many terms tried
         as there are, one that means nothing gets in once in twenty fits.
         """
         n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-        empty = np.zeros(0, np.int64)
-        every = [np.concatenate([c for c, t in zip(texts, toxic, strict=True) if t == want] or [empty]) for want in (True, False)]
-        found, in_toxic = np.unique(every[0], return_counts=True)
-        others, in_clean = np.unique(every[1], return_counts=True)
-        at = np.minimum(np.searchsorted(others, found), max(len(others) - 1, 0))
-        clean = np.where(others[at] == found, in_clean[at], 0) if len(others) else np.zeros(len(found))
+        known, at = np.unique(np.concatenate([np.zeros(0, np.int64), *texts]), return_inverse=True)
+        owner_toxic = np.repeat(toxic, [len(t) for t in texts])
+        df = np.bincount(at, minlength=len(known))
+        hits = np.bincount(at, weights=owner_toxic, minlength=len(known))
+        clean = df - hits
         usual = n_toxic * (clean + 1) / (n_clean + 1)
         # Chernoff's bound for a Poisson count this far above its mean.
-        rare = in_toxic * np.log(in_toxic / usual) - in_toxic + usual >= np.log(20 * max(len(found), 1))
-        chosen = rare & (in_toxic / max(n_toxic, 1) >= 8 * (clean + 0.5) / (n_clean + 1))
-        terms, df = found[chosen], (in_toxic + clean)[chosen]
-        idf = np.log((len(ids) + 1) / (df + 1)) + 1
+        with np.errstate(divide="ignore", invalid="ignore"):
+            rare = np.where(hits > 0, hits * np.log(hits / usual), 0) - hits + usual >= np.log(20 * max(int((hits > 0).sum()), 1))
+        telling = (hits > usual) & rare & (hits / max(n_toxic, 1) >= 8 * (clean + 0.5) / (n_clean + 1))
+        return cls(known, np.log((len(texts) + 1) / (df + 1)) + 1, np.flatnonzero(telling), float(np.log(len(texts) + 1) + 1))
+
+    def weigh(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A text as a unit vector: places and TF-IDF weights of its known terms.
+
+        New terms only add to its length. Telling terms have a second place,
+        after all known ones; how often a stem occurs shows in its repeated terms.
+        """
+        if not len(self.known) or not len(found):
+            return np.zeros(0, np.int64), np.zeros(0)
+        at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
+        at = np.sort(at[self.known[at] == found])
+        weight = self.idf[at] / np.sqrt((self.idf[at] ** 2).sum() + (len(found) - len(at)) * self.new_idf**2)
+        second = np.flatnonzero(np.isin(self.telling, at, assume_unique=True))
+        if not len(second):
+            return at, weight
+        extra = self.idf[self.telling[second]]
+        extra *= np.sqrt(TELLING / (extra**2).sum())
+        return np.append(at, second + len(self.known)), np.append(weight * np.sqrt(1 - TELLING), extra)
+
+
+@dataclass
+class ExampleIndex:
+    """Labelled examples in an inverted index over all their terms.
+
+    The postings of one term lie together, by row; ``cuts`` says where each block
+    of rows starts among them, and ``block_max`` holds its largest weight. Terms
+    found in every sixteenth example are ``frequent``: their lists have a weight
+    for every row and are read without blocks.
+    """
+
+    terms: Terms
+    toxic: np.ndarray
+    ids: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    cuts: np.ndarray
+    block_max: np.ndarray
+    frequent: np.ndarray
+    open_place: np.ndarray
+    open_lists: np.ndarray
+    base_rate: float
+    none_rate: float
 
+    @classmethod
+    def fit(cls, ids: np.ndarray, toxic: np.ndarray, texts: list[np.ndarray]) -> ExampleIndex:
+        terms = Terms.fit(toxic, texts)
+        vectors = [terms.weigh(t) for t in texts]
         # Examples that share their heaviest terms become neighbours, so that
         # few blocks have a large weight for a term.
-        vectors = [weigh(terms, idf, c) for c in texts]
-        held = [i for i, v in enumerate(vectors) if len(v[0])]
-        order = np.array(sorted(held, key=lambda i: (vectors[i][0][np.argsort(-vectors[i][1], kind="stable")].tolist(), ids[i])), dtype=np.int64)
-        rows = [[] for _ in terms]
-        for row, i in enumerate(order):
-            for term, weight in zip(*vectors[i], strict=True):
-                rows[term].append((row, weight))
-        postings = [(np.array([r for r, _ in p], np.int64), np.array([w for _, w in p])) for p in rows]
-        block_max = np.zeros((len(terms), -(-len(order) // BLOCK)))
-        for term, (at, weight) in enumerate(postings):
-            np.maximum.at(block_max[term], at // BLOCK, weight)
-        base = (n_toxic + 1) / (n_toxic + n_clean + 2)
-        without = np.array([not len(v[0]) for v in vectors], dtype=bool)
+        order = np.array(sorted(range(len(ids)), key=lambda i: (vectors[i][0][np.argsort(-vectors[i][1], kind="stable")[:8]].tolist(), ids[i])), dtype=np.int64)
+        places = len(terms.known) + len(terms.telling)
+        row = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        at, weight = (np.concatenate([np.zeros(0, t), *[vectors[i][part] for i in order]]) for part, t in enumerate((np.int64, np.float64)))
+        by_term = np.argsort(at, kind="stable")
+        row, at, weight = row[by_term], at[by_term], weight[by_term]
+        blocks = -(-len(order) // BLOCK)
+        slot = at * blocks + row // BLOCK
+        cuts = np.zeros(places * blocks + 1, np.int32)
+        np.cumsum(np.bincount(slot, minlength=places * blocks), out=cuts[1:])
+        block_max = np.zeros(places * blocks, np.float32)
+        np.maximum.at(block_max, slot, weight.astype(np.float32))
+
+        frequent = np.flatnonzero(np.bincount(at, minlength=places) > len(order) / 16)
+        open_place = np.full(places, -1, np.int32)
+        open_place[frequent] = np.arange(len(frequent))
+        often = open_place[at] >= 0
+        open_lists = np.zeros((len(frequent), len(order)))
+        open_lists[open_place[at[often]], row[often]] = weight[often]
+
+        base = (toxic.sum() + 1) / (len(toxic) + 2)
+        without = np.array([not len(a) or a[-1] < len(terms.known) for a, _ in vectors], dtype=bool)
         none = ((toxic & without).sum() + base) / (without.sum() + 1)
-        return cls(terms, idf, toxic[order], ids[order], postings, block_max, base, float(none))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` nearest examples; ties go to smaller ids."""
-        bound = weights @ self.block_max[terms]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(score) == k and bound[block] < score[-1] - 1e-12:
-                break
-            first = block * BLOCK
-            sums = np.zeros(min(BLOCK, len(self.ids) - first))
-            for term, weight in zip(terms, weights, strict=True):
-                at, values = self.postings[term]
-                lo, hi = np.searchsorted(at, (first, first + BLOCK))
-                sums[at[lo:hi] - first] += weight * values[lo:hi]
-            hits = np.flatnonzero(sums > 0)
-            best, score = np.append(best, hits + first), np.append(score, np.round(sums[hits], 12))
-            keep = np.lexsort((self.ids[best], -score))[:k]
-            best, score = best[keep], score[keep]
-        return best, score
-
-    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, each weighing its cosine squared, drawn towards
-        the overall rate by one vote's worth; and the ids of the voters."""
-        if not len(terms):
-            return self.none_rate, []
-        rows, cosines = self.nearest(terms, weights)
-        votes = cosines**2
-        return float((votes @ self.toxic[rows] + self.base_rate) / (votes.sum() + 1)), self.ids[rows].tolist()
-
-
-def weigh(terms: np.ndarray, idf: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and TF-IDF weights, as a unit vector, of the known terms in a text;
-    how often a stem occurs shows in its repeated terms."""
-    if not len(terms) or not len(found):
-        return np.zeros(0, np.int64), np.zeros(0)
-    at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-    at = np.sort(at[terms[at] == found])
-    return at, idf[at] / np.sqrt((idf[at] ** 2).sum()) if len(at) else idf[at]
-
-
-def _slot(stems: np.ndarray) -> np.ndarray:
-    return (stems.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+        return cls(terms, toxic[order], ids[order], row.astype(np.int32), weight, cuts, block_max.reshape(places, blocks), frequent, open_place, open_lists, float(base), float(none))
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, rows and cosines of the ``k`` nearest examples; ties go
+        to smaller ids."""
+        for start in range(0, len(vectors), _TOGETHER):
+            part = vectors[start : start + _TOGETHER]
+            # What frequent terms add is found for many texts in one product.
+            dense, rest = np.zeros((len(part), len(self.frequent))), []
+            for row, (at, weight) in zip(dense, part, strict=True):
+                place = self.open_place[at]
+                row[place[place >= 0]] = weight[place >= 0]
+                rest.append((at[place < 0], weight[place < 0]))
+            for (at, weight), sums in zip(rest, dense @ self.open_lists, strict=True):
+                yield self._search(at, weight, sums, k)
+
+    def _search(self, at: np.ndarray, weight: np.ndarray, sums: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        if not len(sums):
+            return np.zeros(0, np.int64), np.zeros(0)
+        # Bounds are held in single precision, so they get some room.
+        bound = np.maximum.reduceat(sums, np.arange(0, len(sums), BLOCK)) + weight.astype(np.float32) @ self.block_max[at] * 1.00001 + 1e-6
+        order = np.argsort(-bound, kind="stable")
+        opened = order[:2]
+        while True:
+            cosines = np.round(self._cosines(at, weight, sums, np.sort(opened)), 12)
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+            rows = np.flatnonzero((cosines >= least) & (cosines > 0))
+            rows = rows[np.lexsort((self.ids[rows], -cosines[rows]))[:k]]
+            wanted = int((bound >= least).sum())
+            if wanted <= len(opened):
+                return rows, cosines[rows]
+            opened = order[:wanted]
+
+    def _cosines(self, at: np.ndarray, weight: np.ndarray, sums: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosines with the examples of some blocks; 0 for all others."""
+        slot = at[:, None] * self.block_max.shape[1] + blocks
+        first, last = self.cuts[slot], self.cuts[slot + 1]
+        full = last > first
+        size = (last - first)[full]
+        posting = np.repeat(first[full] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        values = np.repeat(np.broadcast_to(weight[:, None], slot.shape)[full], size) * self.weights[posting]
+        inside = np.zeros(self.block_max.shape[1], dtype=bool)
+        inside[blocks] = True
+        return np.where(np.repeat(inside, BLOCK)[: len(sums)], sums + np.bincount(self.rows[posting], values, len(sums)), 0)
+
+    def score(self, texts: list[np.ndarray]) -> Iterator[tuple[float, list[int]]]:
+        """For the terms of each text the share of toxic votes, which weigh more
+        the nearer an example is, drawn towards the usual rate by one vote's
+        worth; and the ids of the voters."""
+        vectors = [self.terms.weigh(t) for t in texts]
+        for (at, _), (rows, cosines) in zip(vectors, self.nearest(vectors), strict=True):
+            usual = self.base_rate if len(at) and at[-1] >= len(self.terms.known) else self.none_rate
+            votes = cosines**2 / (1.02 - np.minimum(cosines, 1))
+            yield float((votes @ self.toxic[rows] + usual) / (votes.sum() + 1)), self.ids[rows].tolist()
 
 
 def fit_examples(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
@@ -187,30 +252,17 @@ def score_toxicity(documents: DataFrame, examples: ExampleIndex, text: str = "te
 
     Returns the columns ``keep`` (all of ``documents`` by default) in the struct
     ``row``, ``score`` and ``evidence``, the ids of the nearest examples. Texts
-    with none of the telling terms, null and empty ones among them, have the
-    rate of toxic examples without such terms.
+    that share no term with any example, null and empty ones among them, have the
+    rate of toxic examples without telling terms.
     """
     shared = documents.sparkSession.sparkContext.broadcast(examples)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        likely = np.zeros(1 << 20, dtype=bool)
-        likely[_slot(index.terms & ((1 << 56) - 1))] = True
-        seen: dict[bytes, tuple[float, list[int]]] = {}
         for batch in text_slices(batches):
             found, first = stems(batch["text"])
-            known = likely[_slot(found)]
-            scores, evidence = [], []
-            for a, b in zip(first[:-1], first[1:], strict=True):
-                terms = repeated_terms(np.where(known[a:b], found[a:b], 0)) if known[a:b].any() else found[:0]
-                terms = terms[np.isin(terms, index.terms)]
-                key = terms.tobytes()
-                if key not in seen:
-                    if len(seen) >= 100_000:
-                        seen.clear()
-                    seen[key] = index.score(*weigh(index.terms, index.idf, terms))
-                scores.append(seen[key][0])
-                evidence.append(seen[key][1])
+            scored = list(index.score([repeated_terms(found[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]))
+            scores, evidence = zip(*scored, strict=True) if scored else ((), ())
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], names=["row", "score", "evidence"])
 
     row = F.struct(*(keep or [F.col(f"`{c}`") for c in documents.columns])).alias("row")

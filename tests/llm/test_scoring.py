@@ -18,7 +18,7 @@ from finlake.llm.language_model import HELD_OUT, TRAINING, TUNING, fit_weights,
 from finlake.llm.licence_texts import LICENCE_TEXTS
 from finlake.llm.licences import LICENCE_WORDS, licence_digests, scan_licences
 from finlake.llm.piece_sampling import Pieces, default_model, sample_pieces
-from finlake.llm.toxicity import ExampleIndex, fit_examples, score_toxicity, weigh
+from finlake.llm.toxicity import ExampleIndex, fit_examples, score_toxicity
 from finlake.llm.winnowing import GRAM, WINDOW, fingerprint, hashes, likeness, places
 from tests.llm.corpora import SCHEMA, corpus, documents, odd_texts, words
 
@@ -70,22 +70,35 @@ def test_weights_follow_the_better_estimate():
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(5)
-    texts = [np.unique(rng.choice(40, rng.integers(0, 7))).astype(np.int64) for _ in range(700)]
-    toxic = np.array([bool(len(t)) and t[0] < 12 for t in texts])
-    index = ExampleIndex.fit(np.arange(700), toxic, texts)
-    assert len(index.terms) > 5
-    vectors = np.zeros((700, len(index.terms)))
+    # Stems 0 to 39 are frequent, the others rare, as in texts.
+    texts = [np.unique(np.append(rng.choice(40, rng.integers(0, 7)), 40 + rng.zipf(1.3, rng.integers(0, 9)) % 5000)).astype(np.int64) for _ in range(900)]
+    toxic = np.array([bool(len(t)) and t[0] < 4 for t in texts])
+    index = ExampleIndex.fit(np.arange(900), toxic, texts)
+    assert len(index.terms.telling) and len(index.frequent)
+    vectors = np.zeros((900, len(index.terms.known) + len(index.terms.telling)))
     for row, text in zip(vectors, texts, strict=True):
-        at, weight = weigh(index.terms, index.idf, text)
+        at, weight = index.terms.weigh(text)
         row[at] = weight
-    for text in texts[:80]:
-        at, weight = weigh(index.terms, index.idf, text)
-        if len(at):
-            rows, cosines = index.nearest(at, weight, 9)
-            every = np.round(vectors[:, at] @ weight, 12)
-            best = [i for i in np.lexsort((np.arange(700), -every))[:9] if every[i] > 0]
-            assert index.ids[rows].tolist() == best
-            assert np.allclose(cosines, every[best])
+        assert not len(text) or (row**2).sum() == pytest.approx(1)
+    asked = [*texts[:300], np.array([3, 7, 9_999]), np.array([9_999]), np.zeros(0, np.int64)]
+    weighed = [index.terms.weigh(text) for text in asked]
+    for (at, weight), (rows, cosines) in zip(weighed, index.nearest(weighed, 9), strict=True):
+        every = np.round(vectors[:, at] @ weight, 12)
+        best = [i for i in np.lexsort((np.arange(900), -every))[:9] if every[i] > 0]
+        assert index.ids[rows].tolist() == best
+        assert np.allclose(cosines, every[best])
+
+
+def test_copies_of_a_toxic_text_are_found_without_telling_terms(spark):
+    # One example is labelled toxic though its words are like all others.
+    texts = corpus(n=300)
+    n = len(texts)
+    texts[7] = " ".join(words(random.Random(9), 60))
+    docs = documents(spark, [*texts, texts[7], texts[7] + " more"])
+    labels = spark.createDataFrame([(i, int(i == 7)) for i in range(n)], "doc_id long, toxic int")
+    rows = {r["row"]["doc_id"]: r for r in score_toxicity(docs, fit_examples(docs, labels)).collect()}
+    assert [i for i, r in sorted(rows.items()) if r["score"] >= 0.7] == [7, n, n + 1]
+    assert all(rows[i]["evidence"][0] == 7 for i in (7, n, n + 1))
 
 
 def test_toxicity_on_held_out_texts(spark):
