@@ -7,9 +7,13 @@ the same in every task, so they can be shuffled and compared anywhere.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 
+# Slices beyond this many bytes are hashed one by one, see span_hashes.
+_LONG = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
@@ -63,6 +67,20 @@ def substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each slice, also where texts may be made to collide.
+
+    The sums of :func:`prefix_hashes` are equal for some long patterns of two
+    letters, so longer slices have a BLAKE2 digest instead.
+    """
+    out = substring_hashes(prefix_hashes(data), starts, ends)
+    long = np.flatnonzero(ends - starts > _LONG)
+    view = memoryview(np.ascontiguousarray(data))
+    digests = [blake2b(view[a:b], digest_size=8).digest() for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+    out[long] = np.frombuffer(b"".join(digests), np.uint64)
+    return out
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of the first word of
     each text (one more at the end)."""
@@ -80,7 +98,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     data = _LOWER[data]
     starts, ends, first = word_spans(data, offsets)
-    return substring_hashes(prefix_hashes(data), starts, ends), first
+    return span_hashes(data, starts, ends), first
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

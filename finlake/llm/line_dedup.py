@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm.hashing import prefix_hashes, substring_hashes, text_bytes
+from finlake.llm.hashing import span_hashes, text_bytes
 from finlake.llm.runs import SortedRuns
 from finlake.llm.tables import land, text_row_key, text_slices
 from finlake.sources.tables import read_table
@@ -35,7 +35,7 @@ def line_keys(documents: DataFrame, doc_id: str = "doc_id", text: str = "text")
             first = parts.offsets.to_numpy() - parts.offsets[0].as_py()
             owner = np.repeat(np.arange(len(batch)), np.diff(first))
             full = at[1:] > at[:-1]
-            hashes = substring_hashes(prefix_hashes(data), at[:-1], at[1:]).view(np.int64)
+            hashes = span_hashes(data, at[:-1], at[1:]).view(np.int64)
             number = (np.arange(len(keys)) - first[owner]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["row_id"].take(pa.array(owner[full])), batch["row_hash"].take(pa.array(owner[full])), pa.array(number[full]), pa.array(hashes[full])],

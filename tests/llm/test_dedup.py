@@ -7,10 +7,12 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from finlake.llm import near_dedup
+from finlake.llm.hashing import word_hashes
 from finlake.llm.line_dedup import LineIndex, drop_repeated_lines, line_keys
 from finlake.llm.near_dedup import BAND_ROWS, BANDS, link_sets, near_duplicates, signature
 from finlake.llm.passage_dedup import drop_repeated_passages
@@ -189,3 +191,11 @@ def test_empty_tables(spark):
     assert near_duplicates(empty).count() == 0
     assert drop_repeated_passages(empty).count() == 0
     assert drop_repeated_lines(empty).count() == 0
+
+
+def test_long_patterns_of_two_letters_have_their_own_hashes():
+    # A known pattern whose sums modulo a power of two fall together.
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = pattern.translate(str.maketrans("ab", "ba"))
+    found, first = word_hashes(pa.array([f"{pattern} {other} {pattern} x", None]))
+    assert found[0] == found[2] != found[1] and first.tolist() == [0, 4, 4]
