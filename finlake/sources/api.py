@@ -10,17 +10,22 @@ many requests run at once across the cluster.
 The transport is an argument: a factory called once per partition that
 returns ``send(endpoint, params, timeout) -> (http_status, body)`` and
 raises on transport errors. Credentials live inside the transport and never
-become a column or part of an error text.
+become a column or part of an error text. :func:`http_transport` makes one for
+the ERP's JSON services.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import sys
 import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -54,6 +59,56 @@ class FetchPolicy:
         return min(self.base_delay * 2 ** (attempt - 1), self.max_delay) * rng.uniform(self.jitter_low, self.jitter_high)
 
 
+@dataclass(frozen=True)
+class Service:
+    """Where an endpoint is served; ``defaults`` is sent where a request has no
+    parameters of its own."""
+
+    path: str
+    method: str = "POST"
+    defaults: Mapping = field(default_factory=dict)
+
+
+def http_transport(base_url: str, services: Mapping[str, Service], login: Callable[[], Mapping], open_url: Callable = urlopen) -> Callable[[], Send]:
+    """A transport that sends each request to its service under ``base_url``.
+
+    ``login`` returns ``username``, ``password`` and ``environment``. It is called
+    once per partition, on the executor, so credentials read there from a secret
+    store are never part of the job. They go along with every request: in the JSON
+    body of a POST, in the query of a GET. A status other than 2xx is an answer,
+    not an error, and an unknown endpoint fails its own request only.
+    """
+    if not base_url.startswith(("https://", "http://")):
+        raise ValueError("base_url must start with https:// or http://")
+
+    def transport() -> Send:
+        own = login()
+        # The field names are the service's, its spelling included.
+        token = {"Username": own["username"], "Password": own["password"], "EnvironmentName": own["environment"]}
+
+        def send(endpoint: str, params: dict, timeout: float) -> tuple[int, str]:
+            if endpoint not in services:
+                raise LookupError(f"no service for endpoint {endpoint}")
+            service = services[endpoint]
+            payload = {"AutheticationToken": token, "Data": params or dict(service.defaults)}
+            url, body = f"{base_url.rstrip('/')}/{service.path.lstrip('/')}", None
+            if service.method.upper() == "GET":
+                url += "?" + urlencode({name: json.dumps(value) for name, value in payload.items()})
+            else:
+                body = json.dumps(payload).encode()
+            headers = {"Content-Type": "application/json", "Accept": "application/json"}
+            try:
+                answer = open_url(Request(url, body, headers, method=service.method.upper()), timeout=timeout)
+            except HTTPError as err:
+                answer = err
+            with answer:
+                return answer.status, answer.read().decode(answer.headers.get_content_charset() or "utf-8", "replace")
+
+        return send
+
+    return transport
+
+
 def retryable(status: int | None) -> bool:
     return status is None or status == 429 or status >= 500
 

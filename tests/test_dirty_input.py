@@ -4,6 +4,7 @@ here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -53,6 +54,25 @@ def test_a_body_too_large_fails_only_its_own_response(spark, tmp_path, monkeypat
     assert [(r.response_id, r.reason) for r in set_aside.collect()] == [(1, "too_large")]
 
 
+def test_a_full_load_appends_or_replaces(spark, tmp_path, monkeypatch):
+    def load(run: str, value: str) -> list[tuple]:
+        body = json.dumps({"Data": [{"k": value}]})
+        df = responses(spark, ("a", None, body), ("b", None, body), ("c", None, body))
+        _, log = loads.full_load(spark, df, "bronze_replaced", RUN_TS, str(tmp_path / run), ["a", "b"], replace=["b"])
+        return sorted((r.endpoint, r.status, r.rows) for r in log.collect())
+
+    for run in ("1", "2"):
+        assert load(run, run) == [("a", "SUCCESS", 1), ("b", "SUCCESS", 1)]
+    kept = {t: sorted(r.k for r in spark.table(f"bronze_replaced.{t}").collect()) for t in "ab"}
+    assert kept == {"a": ["1", "2"], "b": ["2"]}
+    # An incomplete load leaves the table to be replaced as it was.
+    monkeypatch.setattr(payloads, "MOST_BODY", 100)
+    monkeypatch.setattr(payloads, "LARGE_BODY", 90)
+    monkeypatch.setattr(loads, "LARGE_BODY", 90)
+    assert load("3", "x" * 100)[1] == ("b", "ERROR", 0)
+    assert [r.k for r in spark.table("bronze_replaced.b").collect()] == ["2"]
+
+
 def test_keys_named_like_own_columns_load(spark, tmp_path):
     body = '{"Data":[{"position":"p","response_id":"r","_endpoint":"e","_endpoint_":"f","_processed_at":1}]}'
     df = responses(spark, ("a", None, body), ("titulos_receber", "20260504", body))
