@@ -5,7 +5,8 @@ of the next ``CORE`` bytes is smallest. Copies have the same anchor, so it is
 enough to index the suffixes that start at anchors. An entry stands for a
 stretch of strings with one anchor and holds two hashes: of the bytes at the
 anchor, by which suffixes are sorted and compared first, and of the whole
-stretch. Entries of a batch form a sorted array; arrays of equal size merge.
+stretch. Entries of a batch form a sorted array, which is scanned against the
+earlier ones; arrays of equal size merge.
 
 Stretches found twice as a whole are repeated. Where only the anchor recurs,
 copies end or differ nearby; there, and only there, every single string is
@@ -36,44 +37,62 @@ _ENTRY = "core long, stretch long, n int, block long"
 class SuffixIndex:
     """Sorted arrays of suffix entries, batch after batch.
 
-    Two arrays on one level merge into one on the next, so n batches leave
-    log2(n) + 1 arrays at most. An entry holds ``core``, ``stretch``, ``n`` (how
-    often it occurs in its block) and ``block``.
+    A new batch becomes an array and is scanned against all others, core by core,
+    for entries that recur. Matches are kept for both sides, so an old block learns
+    of later copies. Two arrays on one level merge into one on the next before more
+    are added, so n batches leave at most two arrays on each of log2(n) + 1 levels.
+    An entry holds ``core``, ``stretch``, ``n`` (how often it occurs in its block)
+    and ``block``.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.levels: dict[int, str] = {}
+        self.levels: dict[int, list[str]] = {}
+        self.found: list[str] = []
 
     def add(self, entries: DataFrame) -> None:
-        array, level = self._write(entries), 0
-        while level in self.levels:
-            merged = [self.levels.pop(level), array]
-            array = self._write(self._read(*merged).repartition("core"))
-            for path in merged:
-                remove_landed(self.spark, path)
-            level += 1
-        self.levels[level] = array
+        # From the top, so that each level has room for what comes from below.
+        for level in sorted(self.levels, reverse=True):
+            if len(self.levels[level]) == 2:
+                merged = self.levels.pop(level)
+                self.levels.setdefault(level + 1, []).append(self._write(self._read(*merged).repartition("core")))
+                for path in merged:
+                    remove_landed(self.spark, path)
+        array = self._write(entries)
+        self._scan(array)
+        self.levels.setdefault(0, []).append(array)
+
+    def _scan(self, array: str) -> None:
+        """Keep what recurs among the cores of a new array, in it or elsewhere."""
+        entries = self._read(array).withColumn("new", F.lit(True))
+        if older := [path for paths in self.levels.values() for path in paths]:
+            entries = entries.unionByName(self._read(*older).withColumn("new", F.lit(False)))
+        core, stretch = Window.partitionBy("core"), Window.partitionBy("core", "stretch")
+        entries = entries.repartition("core").withColumn("copies", F.sum("n").over(stretch)).withColumn("lowest", F.min("block").over(stretch))
+        entries = entries.withColumn("all", F.sum("n").over(core)).withColumn("touched", F.max("new").over(core)).where("touched and all > 1")
+        path = run_folder(self.spark, "suffix-matches")
+        flags = [(F.col("copies") > 1).alias("whole"), (F.col("copies") < F.col("all")).alias("varied"), (F.col("block") > F.col("lowest")).alias("later")]
+        entries.select("block", "stretch", *flags).write.parquet(path)
+        self.found.append(path)
 
     def matches(self) -> DataFrame:
-        """Scan all arrays together, core by core, for entries that recur.
+        """All entries that recur, as the scans of all batches found them.
 
         ``block``, ``stretch``, ``whole`` (it occurs twice as it is) and
         ``listed``: its strings are to be looked up one by one, since its core
         recurs in other stretches too. Of the copies of a stretch, only the one
         in the lowest block is listed, for others to find.
         """
-        core, stretch = Window.partitionBy("core"), Window.partitionBy("core", "stretch")
-        entries = self._read(*self.levels.values()).repartition("core").withColumn("copies", F.sum("n").over(stretch)).withColumn("lowest", F.min("block").over(stretch))
-        entries = entries.withColumn("all", F.sum("n").over(core)).where(F.col("all") > 1)
-        listed = (F.col("copies") < F.col("all")) & (F.col("block") == F.col("lowest"))
-        return entries.select("block", "stretch", (F.col("copies") > 1).alias("whole"), listed.alias("listed")).where("whole or listed")
+        found = self.spark.read.schema("block long, stretch long, whole boolean, varied boolean, later boolean").parquet(*self.found)
+        flags = found.groupBy("block", "stretch").agg(*[F.max(c).alias(c) for c in ("whole", "varied", "later")])
+        return flags.select("block", "stretch", "whole", F.expr("varied and not later").alias("listed"))
 
     def remove(self) -> None:
-        """Delete all arrays."""
-        for path in self.levels.values():
+        """Delete all arrays and matches."""
+        for path in [*self.found, *[path for paths in self.levels.values() for path in paths]]:
             remove_landed(self.spark, path)
         self.levels.clear()
+        self.found.clear()
 
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(_ENTRY).parquet(*paths)

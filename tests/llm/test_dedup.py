@@ -15,7 +15,7 @@ from finlake.llm import near_dedup
 from finlake.llm.hashing import word_hashes
 from finlake.llm.line_dedup import LineIndex, drop_repeated_lines, line_keys
 from finlake.llm.near_dedup import BAND_ROWS, BANDS, link_sets, near_duplicates, signature
-from finlake.llm.passage_dedup import drop_repeated_passages
+from finlake.llm.passage_dedup import SuffixIndex, drop_repeated_passages
 from finlake.llm.runs import SortedRuns
 from tests.llm.corpora import SCHEMA, corpus, documents
 
@@ -199,3 +199,20 @@ def test_long_patterns_of_two_letters_have_their_own_hashes():
     other = pattern.translate(str.maketrans("ab", "ba"))
     found, first = word_hashes(pa.array([f"{pattern} {other} {pattern} x", None]))
     assert found[0] == found[2] != found[1] and first.tolist() == [0, 4, 4]
+
+
+def test_old_blocks_learn_of_later_copies(spark):
+    # Entries are core, stretch, n and block; each row of the list is a batch.
+    batches = [[(1, 10, 1, 0), (2, 20, 1, 0)], [(3, 30, 2, 1)], [(1, 10, 1, 2)], [(2, 21, 1, 3), (4, 40, 1, 3)], [(1, 11, 1, 4)], [(5, 50, 1, 5)]]
+    index = SuffixIndex(spark)
+    for batch in batches:
+        index.add(spark.createDataFrame(batch, "core long, stretch long, n int, block long"))
+        assert all(len(arrays) <= 2 for arrays in index.levels.values())
+    assert max(index.levels) == 2
+    got = {(r.block, r.stretch): (r.whole, r.listed) for r in index.matches().collect()}
+    assert got == {
+        (0, 10): (True, True), (2, 10): (True, False), (4, 11): (False, True),
+        (0, 20): (False, True), (3, 21): (False, True), (1, 30): (True, False),
+    }
+    index.remove()
+    assert not index.levels and not index.found
