@@ -97,3 +97,17 @@ def test_no_similar_name_is_missed(spark, threshold):
     expected = {(a, b) for a, b in itertools.combinations(names, 2) if len(parts[a] & parts[b]) >= threshold * len(parts[a] | parts[b])}
     got = similarity.similar_names(spark.createDataFrame([(n,) for n in names], "name string"), threshold).collect()
     assert len(expected) > 10 and {(r.name_a, r.name_b) for r in got} == expected and len(got) == len(expected)
+
+
+def test_names_meet_in_shuffled_groups(spark, tmp_path, monkeypatch):
+    """Names with their parts take far more memory than their files, so they are never sent whole to every executor."""
+    monkeypatch.setattr(similarity, "TOGETHER", 3, raising=False)
+    names = [f"{a}{b} {c}{a} ltda" for a, b, c in itertools.product(("ana", "rui", "bel"), ("mo", "ta", "ze"), ("li", "go", "su"))]
+    path = str(tmp_path / "customers")
+    spark.createDataFrame([(n, n, None) for n in names], "codigo string, nome string, cpf_cnpj string").write.parquet(path)
+    parts = {n: {f" {n} "[i : i + 3] for i in range(len(n))} for n in names}
+    expected = {(*sorted(p), len(parts[p[0]] & parts[p[1]]) / len(parts[p[0]] | parts[p[1]])) for p in itertools.combinations(names, 2)}
+    pairs = similarity.similar_customers(spark.read.parquet(path))
+    assert sorted((r.codigo_a, r.codigo_b, r.similarity) for r in pairs.collect()) == sorted(p for p in expected if p[2] >= 0.5)
+    joins = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("SortMergeJoin" in line or "LeftOuter, BuildRight" in line for line in joins)
